@@ -47,3 +47,18 @@ def month_index(label: str | Column) -> Column:
     """Months since year 0 of a ``yyyy-MM`` label, for month arithmetic."""
     c = _col(label)
     return F.substring(c, 1, 4).cast("int") * 12 + F.substring(c, 6, 2).cast("int") - 1
+
+
+def utc_day_number(ts: str | Column) -> Column:
+    """Days since 1970-01-01 of a timestamp's UTC calendar day."""
+    return F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int")
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """Hour of day (0-23) of a timestamp on the UTC clock."""
+    return F.floor(F.pmod(F.unix_seconds(_col(ts)), F.lit(86400)) / 3600).cast("int")
+
+
+def utc_weekday(ts: str | Column) -> Column:
+    """ISO weekday (1 Monday ... 7 Sunday) of a timestamp's UTC calendar day."""
+    return (F.pmod(utc_day_number(ts) + 3, F.lit(7)) + 1).cast("int")

@@ -35,37 +35,44 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def running_total(df: DataFrame, order: Sequence[Column], value: str, out: str,
+def running_total(df: DataFrame, order: Sequence[Column], values: dict[str, str],
                   partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the running sum of integer column ``value`` in ``order``.
+    """Add running sums of integer columns in ``order``: ``values`` maps input to output.
 
     ``order`` must be a total order. A global window would pull every row into
     one task, so the rows are range-partitioned by ``order`` instead, each
-    partition's total is computed, and every partition adds the totals of the
-    partitions before it to its own running sum. Only one number per partition
-    reaches the driver. The ranged rows are checkpointed so that both passes
-    see the same partitions.
+    partition's totals are computed, and every partition adds the totals of
+    the partitions before it to its own running sums. Only one row per
+    partition reaches the driver. The ranged rows are checkpointed so that
+    both passes see the same partitions.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    totals = (ranged.groupBy(F.spark_partition_id().alias("pid"))
-                    .agg(F.sum(value).alias("total")).collect())
-    by_pid = {r["pid"]: (r["total"] or 0) for r in totals}
-    offsets, acc = {}, 0
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in values]
+    totals = {r["pid"]: r for r in
+              ranged.groupBy(F.spark_partition_id().alias("pid")).agg(*sums).collect()}
+    offsets: dict[int, dict[str, int]] = {}
+    acc = {c: 0 for c in values}
     for pid in range(ranged.rdd.getNumPartitions()):
-        offsets[pid] = acc
-        acc += by_pid.get(pid, 0)
+        offsets[pid] = dict(acc)
+        if pid in totals:
+            for c in values:
+                acc[c] += int(totals[pid][c])
 
-    schema = StructType(ranged.schema.fields + [StructField(out, LongType(), True)])
+    schema = StructType(ranged.schema.fields
+                        + [StructField(out, LongType(), True) for out in values.values()])
 
     def add_running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        running = offsets.get(TaskContext.get().partitionId(), 0)
+        carry = dict(offsets.get(TaskContext.get().partitionId(), {c: 0 for c in values}))
         for pdf in batches:
-            sums = pdf[value].fillna(0).astype("int64").cumsum() + running
-            if len(sums):
-                running = int(sums.iloc[-1])
-            yield pdf.assign(**{out: sums})
+            extra = {}
+            for c, out in values.items():
+                sums = pdf[c].fillna(0).astype("int64").cumsum() + carry[c]
+                if len(sums):
+                    carry[c] = int(sums.iloc[-1])
+                extra[out] = sums
+            yield pdf.assign(**extra)
 
     return ranged.mapInPandas(add_running, schema)
