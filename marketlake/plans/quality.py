@@ -121,12 +121,12 @@ def sampled_order_audit(orders: DataFrame, seed: int = 7, fraction_per_100: int
                           F.lit(1).alias("_one"))
     ranked = running_total(keyed, [F.col("order_status").asc_nulls_first(), F.col("_key"),
                                    F.col("order_id")], {"_one": "_pos"})
-    per_status = ranked.groupBy("order_status").agg(
+    per_status = ranked.groupBy(F.col("order_status").alias("_status")).agg(
         F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    joined = ranked.join(per_status, ranked["order_status"].eqNullSafe(per_status["order_status"]))
+    joined = ranked.join(per_status, F.col("order_status").eqNullSafe(F.col("_status")))
     rank = F.col("_pos") - F.col("_start") + 1
     quota = F.ceil(F.col("_n") * fraction_per_100 / F.lit(100))
-    return joined.where(rank <= quota).select(ranked["order_status"], "order_id", "purchase_date")
+    return joined.where(rank <= quota).select("order_status", "order_id", "purchase_date")
 
 
 # Reference SQL (DuckDB over the raw tables as views).
@@ -135,7 +135,7 @@ _TIME_OK = ("({c} IS NULL OR (regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}
             " AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL))")
 
 ORDER_TIME_VALIDATION_SQL = f"""
-SELECT *, CASE
+SELECT * FROM (SELECT *, CASE
   WHEN order_purchase_timestamp IS NULL OR NOT {_TIME_OK.format(c='order_purchase_timestamp')}
     THEN 'order_purchase_timestamp'
   WHEN NOT {_TIME_OK.format(c='order_approved_at')} THEN 'order_approved_at'
@@ -143,8 +143,7 @@ SELECT *, CASE
   WHEN NOT {_TIME_OK.format(c='order_delivered_customer_date')} THEN 'order_delivered_customer_date'
   WHEN NOT {_TIME_OK.format(c='order_estimated_delivery_date')} THEN 'order_estimated_delivery_date'
   END AS bad_column
-FROM order_headers
-QUALIFY bad_column IS NOT NULL
+FROM order_headers) WHERE bad_column IS NOT NULL
 """
 
 

@@ -13,15 +13,25 @@ from marketlake.plans.sqltext import with_views
 def review_word_counts(reviews: DataFrame) -> DataFrame:
     """Word frequencies in review comments: all occurrences, and reviews using each word.
 
-    Words are counted per review row first, then per word; both steps combine
-    on the map side, so very common words do not pile up in one task.
+    Identical messages are counted once with their multiplicity (a message
+    repeated across many rows is split into words only once), each distinct
+    message yields one row per distinct word with its count in the message,
+    and the per-word totals weight both by the multiplicity. All steps combine
+    on the map side, so very common words or messages never pile up in one
+    task.
     """
-    rows = reviews.where(F.col("review_comment_message").isNotNull()).select(
-        F.monotonically_increasing_id().alias("_rid"),
-        F.explode(words("review_comment_message")).alias("word"))
-    per_row = rows.groupBy("word", "_rid").agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.groupBy("word").agg(F.sum("_n").alias("occurrences"),
-                                       F.count(F.lit(1)).alias("reviews"))
+    msg = F.col("review_comment_message")
+    distinct_msgs = reviews.where(msg.isNotNull()).groupBy(msg.alias("_msg")).agg(
+        F.count(F.lit(1)).alias("_m"))
+    tokens = distinct_msgs.select("_m", words("_msg").alias("_w"))
+    per_msg = tokens.select(
+        "_m", F.explode(F.transform(
+            F.array_distinct("_w"),
+            lambda x: F.struct(x.alias("word"),
+                               F.size(F.filter("_w", lambda y: y == x)).alias("n")))).alias("_p"))
+    return per_msg.groupBy(F.col("_p.word").alias("word")).agg(
+        F.sum(F.col("_p.n") * F.col("_m")).alias("occurrences"),
+        F.sum("_m").alias("reviews"))
 
 
 def review_comment_stats(reviews: DataFrame) -> DataFrame:
