@@ -37,10 +37,14 @@ CSV_OPTIONS = {
 }
 
 #: Read-side counterparts of :data:`CSV_OPTIONS`. On read, a quoted empty
-#: field is the empty string and an unquoted one is NULL.
+#: field is the empty string and an unquoted empty field is NULL. The NULL
+#: marker is set to a NUL character so that it never equals the empty string;
+#: a text consisting of exactly one NUL character is the only value that does
+#: not survive a round trip.
 CSV_READ_OPTIONS = {k: v for k, v in CSV_OPTIONS.items()
-                    if k not in ("quoteAll", "lineSep", "emptyValue")}
+                    if k not in ("quoteAll", "lineSep", "emptyValue", "nullValue")}
 CSV_READ_OPTIONS["emptyValue"] = ""
+CSV_READ_OPTIONS["nullValue"] = "\u0000"
 
 
 def source_path(base_dir: str, name: str) -> str:
