@@ -30,7 +30,7 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 
 def table_exists(spark: SparkSession, namespace: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, namespace)
+    return spark.catalog.tableExists(f"{namespace}.{name}")
 
 
 def new_version_path(spark: SparkSession, namespace: str, name: str) -> str:
@@ -68,10 +68,17 @@ def publish(df: DataFrame, namespace: str, name: str) -> tuple[DataFrame, int]:
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     rows = int(obs.get["rows"])
     register(spark, namespace, name, path)
-    return spark.table(f"{_quote(namespace)}.{_quote(name)}"), rows
+    return read_table(spark, namespace, name), rows
 
 
 def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """The current version of a published table.
+
+    The session's cached entry is refreshed first: a table may have been
+    re-pointed from another session, such as the one a streaming query runs
+    its batches in.
+    """
+    spark.catalog.refreshTable(f"{namespace}.{name}")
     return spark.table(f"{_quote(namespace)}.{_quote(name)}")
 
 
