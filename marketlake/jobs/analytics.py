@@ -254,3 +254,23 @@ def referential_integrity_report(spark: SparkSession, raw_dir: str) -> DataFrame
 def sampled_order_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One percent of the orders of every status, drawn at random."""
     return quality.sampled_order_audit(model_of(spark, raw_dir).silver_orders)
+
+
+# Graphs
+
+def _pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from marketlake.plans.graph import person_seller_pairs
+    m = model_of(spark, raw_dir)
+    return person_seller_pairs(m.silver_order_items, m.silver_orders, m.silver_customers)
+
+
+def buyer_seller_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Connected components of the graph of people and the sellers they bought from."""
+    from marketlake.plans.graph import buyer_seller_components as components
+    return components(_pairs(spark, raw_dir))
+
+
+def seller_pagerank(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sellers ranked by PageRank on the graph of shared buyers."""
+    from marketlake.plans.graph import seller_pagerank as pagerank
+    return pagerank(_pairs(spark, raw_dir))

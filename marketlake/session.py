@@ -52,3 +52,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
+
+
+def materialize(df, tag: str):
+    """Write ``df`` under the shared checkpoint folder and read it back.
+
+    Used by iterative jobs to cut lineage between rounds: the result is a
+    plain Parquet scan that carries no history of earlier rounds.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{tag}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
