@@ -7,3 +7,12 @@ Every step is a DataFrame transformation that Spark plans and distributes.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Python workers (pandas UDFs and
+# mapInPandas bodies) are shipped by value, so executors need not have the
+# package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -274,3 +274,52 @@ def seller_pagerank(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Sellers ranked by PageRank on the graph of shared buyers."""
     from marketlake.plans.graph import seller_pagerank as pagerank
     return pagerank(_pairs(spark, raw_dir))
+
+
+# Learning
+
+def low_review_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predicted chance of a 1-2 review score for orders from 2024 on."""
+    from marketlake.plans import learning
+    m = model_of(spark, raw_dir)
+    return learning.low_review_classifier(m.silver_orders, m.gold_orders_enriched, m.silver_order_items)
+
+
+def delivery_time_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predicted days to delivery, from facts known at purchase time."""
+    from marketlake.plans import learning
+    m = model_of(spark, raw_dir)
+    r = m.raw
+    return learning.delivery_time_regression(m.silver_orders, m.gold_orders_enriched, r.order_items,
+                                             r.customers, r.sellers, m.silver_products, r.geolocation)
+
+
+def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly item lines per category forecast for the next eight weeks."""
+    from marketlake.plans import learning
+    return learning.category_demand_forecast(model_of(spark, raw_dir).gold_fact_order_items)
+
+
+def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ten recommended products per person by collaborative filtering."""
+    from marketlake.plans import learning
+    m = model_of(spark, raw_dir)
+    return learning.product_recommendations(m.silver_order_items, m.silver_orders, m.silver_customers)
+
+
+def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Persons grouped into segments by recency, frequency and monetary value."""
+    from marketlake.plans import learning
+    return learning.customer_segments(customer_rfm(spark, raw_dir))
+
+
+def geo_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Postcodes grouped into regional delivery zones."""
+    from marketlake.plans import learning
+    return learning.geo_clusters(RawTables(spark, raw_dir).geolocation)
+
+
+def review_topic_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Complaint themes in low-score review comments, as groups of words."""
+    from marketlake.plans import learning
+    return learning.review_topic_terms(RawTables(spark, raw_dir).order_reviews)
