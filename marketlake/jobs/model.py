@@ -128,14 +128,14 @@ _COUNTS = StructType([StructField("table_name", StringType(), False),
 
 def _ingest(spark: SparkSession, raw_dir: str, namespace: str,
             at: datetime) -> list[tuple[str, str, int]]:
-    out = []
+    landed, names = {}, {}
     for source, table in BRONZE_TABLES.items():
         path = source_path(raw_dir, source)
-        file_name = path.rstrip("/").rsplit("/", 1)[-1]
+        names[table] = path.rstrip("/").rsplit("/", 1)[-1]
         df = spark.read.schema(RAW_SCHEMAS[source]).parquet(path)
-        _, rows = catalog.publish(add_lineage(df, file_name, at), namespace, table)
-        out.append((file_name, table, rows))
-    return out
+        landed[table] = add_lineage(df, names[table], at)
+    done = catalog.publish_all(landed, namespace)
+    return [(names[t], t, done[t][1]) for t in BRONZE_TABLES.values()]
 
 
 def bronze_ingest(spark: SparkSession, raw_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -159,10 +159,15 @@ def full_refresh(spark: SparkSession, raw_dir: str, namespace: str = DEFAULT_NAM
 
     bronze = _BronzeTables(spark, namespace)
     model = MarketModel(bronze)
-    for name in SILVER_TABLES + GOLD_TABLES:
-        df, rows = catalog.publish(model.table(name), namespace, name)
-        model.bind(name, df)
-        counts.append((name, rows))
+    waves = [SILVER_TABLES,
+             ["gold_dim_date", "gold_dim_product", "gold_dim_customer", "gold_dim_seller",
+              "gold_fact_order_items", "gold_orders_enriched"],
+             ["gold_revenue_by_category_month", "gold_seller_performance"]]
+    for wave in waves:
+        done = catalog.publish_all({name: model.table(name) for name in wave}, namespace)
+        for name in wave:
+            model.bind(name, done[name][0])
+            counts.append((name, done[name][1]))
     return spark.createDataFrame(counts, _COUNTS)
 
 
@@ -186,3 +191,28 @@ def published_tables(spark: SparkSession, raw_dir: str, namespace: str = DEFAULT
     """Run the full refresh, then list the tables it published in the namespace."""
     full_refresh(spark, raw_dir, namespace)
     return catalog.list_tables(spark, namespace)
+
+
+def _counts_sql() -> tuple[str, str, str]:
+    from marketlake.plans.gold import (_GOLD_DIM_DATE_BODY, _GOLD_REVENUE_BY_CATEGORY_MONTH_BODY,
+                                       _GOLD_SELLER_PERFORMANCE_BODY, ENRICHED_VIEWS, FACT_VIEWS)
+    from marketlake.plans.sqltext import with_views
+
+    bronze = "\nUNION ALL\n".join(
+        f"SELECT '{src}.parquet' AS source_file, '{tbl}' AS table_name, count(*) AS rows FROM {src}"
+        for src, tbl in BRONZE_TABLES.items())
+    views = {**FACT_VIEWS, **ENRICHED_VIEWS, "gold_dim_date": _GOLD_DIM_DATE_BODY,
+             "gold_revenue_by_category_month": _GOLD_REVENUE_BY_CATEGORY_MONTH_BODY,
+             "gold_seller_performance": _GOLD_SELLER_PERFORMANCE_BODY}
+    sources = {**{tbl: src for src, tbl in BRONZE_TABLES.items()},
+               **{t: t for t in SILVER_TABLES + GOLD_TABLES}}
+    sources.update(gold_dim_product="silver_products", gold_dim_customer="silver_customers",
+                   gold_dim_seller="silver_sellers")
+    body = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {src}"
+                                for t, src in sources.items())
+    listed = "\nUNION ALL\n".join(f"SELECT '{t}' AS table_name" for t in sources)
+    return bronze, with_views(body, **views), listed
+
+
+#: Reference SQL (DuckDB over the raw tables as views) for the reported counts.
+BRONZE_INGEST_SQL, FULL_REFRESH_SQL, PUBLISHED_TABLES_SQL = _counts_sql()

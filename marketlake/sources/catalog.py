@@ -40,7 +40,11 @@ def new_version_path(spark: SparkSession, namespace: str, name: str) -> str:
     return f"{root}/_tables/{name}/v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def register(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+def _loose(schema) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
+def register(spark: SparkSession, namespace: str, name: str, path: str, schema=None) -> None:
     """Point table ``name`` at the committed folder ``path``.
 
     With an unchanged schema this is a single catalog update; a changed schema
@@ -48,8 +52,8 @@ def register(spark: SparkSession, namespace: str, name: str, path: str) -> None:
     """
     full = f"{_quote(namespace)}.{_quote(name)}"
     if table_exists(spark, namespace, name):
-        new_schema = spark.read.parquet(path).schema
-        if spark.table(full).schema == new_schema:
+        new_schema = schema if schema is not None else spark.read.parquet(path).schema
+        if _loose(spark.table(full).schema) == _loose(new_schema):
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
             spark.catalog.refreshTable(f"{namespace}.{name}")
             return
@@ -67,10 +71,24 @@ def publish(df: DataFrame, namespace: str, name: str) -> tuple[DataFrame, int]:
     obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     rows = int(obs.get["rows"])
-    register(spark, namespace, name, path)
+    register(spark, namespace, name, path, df.schema)
     return read_table(spark, namespace, name), rows
 
 
+def publish_all(tables: dict[str, DataFrame], namespace: str,
+                threads: int = 8) -> dict[str, tuple[DataFrame, int]]:
+    """Publish independent tables concurrently; return each one's table and row count.
+
+    Spark runs the jobs of several threads side by side, so small tables do
+    not wait for each other and the cluster stays busy.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(tables)))) as pool:
+        futures = {name: pool.submit(publish, df, namespace, name) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     """The current version of a published table.
 
