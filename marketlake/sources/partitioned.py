@@ -45,9 +45,10 @@ def ensure_table(spark: SparkSession, namespace: str, name: str, schema: StructT
 
 
 def partitions(spark: SparkSession, namespace: str, name: str) -> set[str]:
-    """Batch ids that have a partition (one row per batch reaches the driver)."""
-    spark.catalog.refreshTable(f"{namespace}.{name}")
-    return {r[0] for r in spark.table(_q(namespace, name)).select(BATCH_COLUMN).distinct().collect()}
+    """Batch ids that have a partition, from the catalog (no data is read)."""
+    from urllib.parse import unquote
+    rows = spark.sql(f"SHOW PARTITIONS {_q(namespace, name)}").collect()
+    return {unquote(r[0].split("=", 1)[1]) for r in rows}
 
 
 def read_batch(spark: SparkSession, namespace: str, name: str, batch: str) -> DataFrame:
@@ -69,21 +70,33 @@ def write_batch(df: DataFrame, namespace: str, name: str, batch: str, exists: bo
     spark.catalog.refreshTable(f"{namespace}.{name}")
 
 
+def _log_dir(spark: SparkSession, namespace: str, log: str) -> str:
+    return f"{catalog.ensure_namespace(spark, namespace)}/_logs/{log}"
+
+
 def committed(spark: SparkSession, namespace: str, log: str) -> set[str]:
     """Batch ids recorded as committed in ``log``."""
-    if not spark.catalog.tableExists(f"{namespace}.{log}"):
-        return set()
-    return {r[0] for r in catalog.read_table(spark, namespace, log).select("batch").collect()}
+    path = _log_dir(spark, namespace, log)
+    try:
+        log_rows = spark.read.schema(_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
+        return {r[0] for r in log_rows.select("batch").collect()}
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return set()
+        raise
 
 
 def record(spark: SparkSession, namespace: str, log: str, batch: str) -> None:
-    """Add ``batch`` to the log (the log is small: one row per batch)."""
-    row = spark.createDataFrame([(batch, None)], "batch string, committed_at timestamp") \
+    """Record ``batch`` as committed: one small file in the log folder.
+
+    Writing the file is the commit point; recording a batch again rewrites
+    its own file, so the log never holds a batch twice.
+    """
+    import hashlib
+    row = spark.createDataFrame([(batch,)], "batch string") \
         .select("batch", F.current_timestamp().alias("committed_at"))
-    if spark.catalog.tableExists(f"{namespace}.{log}"):
-        old = catalog.read_table(spark, namespace, log).where(F.col("batch") != batch)
-        row = old.unionByName(row)
-    catalog.publish(row.coalesce(1), namespace, log)
+    key = hashlib.sha1(batch.encode()).hexdigest()
+    row.coalesce(1).write.mode("overwrite").parquet(f"{_log_dir(spark, namespace, log)}/{key}")
 
 
 def read_table(spark: SparkSession, namespace: str, name: str, batches: set[str]) -> DataFrame:
