@@ -323,3 +323,9 @@ def review_topic_terms(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Complaint themes in low-score review comments, as groups of words."""
     from marketlake.plans import learning
     return learning.review_topic_terms(RawTables(spark, raw_dir).order_reviews)
+
+
+def seller_delivery_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per seller and purchase month: delivered orders, late rate and mean review."""
+    m = model_of(spark, raw_dir)
+    return delivery.seller_delivery_scorecard(m.silver_order_items, m.silver_orders, m.silver_reviews)

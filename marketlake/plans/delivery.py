@@ -195,3 +195,40 @@ SELECT seller_id, count(*) AS delivered_orders, count(*) FILTER (WHERE on_time_f
        (count(*) FILTER (WHERE on_time_flag = 0)) / count(*) AS late_rate
 FROM p GROUP BY 1
 """, silver_orders=SILVER_VIEWS["silver_orders"])
+
+
+def seller_delivery_scorecard(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per seller and purchase month: delivered orders, late orders, late rate and mean review.
+
+    An order counts once per seller it has lines of; only delivered orders
+    (non-NULL on-time flag) count, and the review mean covers those with a
+    score. Tracks seller service month by month.
+    """
+    delivered = (orders.where(F.col("on_time_flag").isNotNull())
+                       .select("order_id", "on_time_flag",
+                               F.date_format("purchase_date", "yyyy-MM").alias("year_month")))
+    pairs = (items.select("order_id", "seller_id").distinct()
+                  .join(delivered, "order_id")
+                  .join(reviews, "order_id", "left"))
+    return (pairs.groupBy("seller_id", "year_month")
+                 .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                      F.count(F.when(F.col("on_time_flag") == 0, 1)).alias("late_orders"),
+                      F.avg("review_score").alias("avg_review"))
+                 .withColumn("late_rate", F.col("late_orders") / F.col("delivered_orders"))
+                 .select("seller_id", "year_month", "delivered_orders", "late_orders", "late_rate",
+                         "avg_review"))
+
+
+SELLER_DELIVERY_SCORECARD_SQL = with_views("""
+WITH p AS (SELECT DISTINCT i.seller_id, i.order_id FROM order_items i),
+d AS (SELECT p.seller_id, strftime(o.purchase_date, '%Y-%m') AS year_month, o.on_time_flag,
+             r.review_score
+      FROM p JOIN silver_orders o ON p.order_id = o.order_id
+      LEFT JOIN silver_reviews r ON p.order_id = r.order_id
+      WHERE o.on_time_flag IS NOT NULL)
+SELECT seller_id, year_month, count(*) AS delivered_orders,
+       count(*) FILTER (WHERE on_time_flag = 0) AS late_orders,
+       (count(*) FILTER (WHERE on_time_flag = 0)) / count(*) AS late_rate,
+       avg(review_score) AS avg_review
+FROM d GROUP BY 1, 2
+""", silver_orders=SILVER_VIEWS["silver_orders"], silver_reviews=SILVER_VIEWS["silver_reviews"])

@@ -38,6 +38,7 @@ CASES = [
     ("review_score_by_delay", delivery.REVIEW_SCORE_BY_DELAY_SQL),
     ("delivery_performance_by_state", delivery.DELIVERY_PERFORMANCE_BY_STATE_SQL),
     ("late_delivery_by_seller", delivery.LATE_DELIVERY_BY_SELLER_SQL),
+    ("seller_delivery_scorecard", delivery.SELLER_DELIVERY_SCORECARD_SQL),
     ("review_comment_stats", reviews.REVIEW_COMMENT_STATS_SQL),
     ("review_score_by_category", reviews.REVIEW_SCORE_BY_CATEGORY_SQL),
     ("basket_product_pairs", baskets.BASKET_PRODUCT_PAIRS_SQL),
