@@ -11,6 +11,19 @@ from marketlake.plans.gold import ENRICHED_VIEWS, FACT_VIEWS
 from marketlake.plans.sqltext import with_views
 
 
+#: The top-categories report as Spark SQL over the published item fact.
+TOP_CATEGORIES_SPARK_SQL = """
+SELECT category_english,
+       CAST(ROUND(CAST(SUM(CAST(ROUND(price * 10000) AS BIGINT)) AS DECIMAL(38, 0)) / 10000, 2)
+            AS DOUBLE) AS revenue,
+       COUNT(DISTINCT order_id) AS orders
+FROM gold_fact_order_items
+GROUP BY category_english
+ORDER BY revenue DESC NULLS LAST, category_english ASC NULLS LAST
+LIMIT 15
+"""
+
+
 def top_categories(fact: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` English categories with the highest item revenue (2 places).
 

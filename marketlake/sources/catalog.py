@@ -106,3 +106,15 @@ def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
     return (spark.sql(f"SHOW TABLES IN {_quote(namespace)}")
                  .where(~F.col("isTemporary"))
                  .select(F.lower("tableName").alias("table_name")))
+
+
+def query_published(spark: SparkSession, namespace: str, sql: str) -> DataFrame:
+    """Run ad-hoc SQL in which unqualified table names mean tables of ``namespace``.
+
+    Each published table is exposed under its bare name as a temporary view,
+    so the session's current database is left unchanged.
+    """
+    ensure_namespace(spark, namespace)
+    for row in spark.sql(f"SHOW TABLES IN {_quote(namespace)}").where(~F.col("isTemporary")).collect():
+        read_table(spark, namespace, row["tableName"]).createOrReplaceTempView(row["tableName"])
+    return spark.sql(sql)
