@@ -87,16 +87,15 @@ def committed(spark: SparkSession, namespace: str, log: str) -> set[str]:
 
 
 def record(spark: SparkSession, namespace: str, log: str, batch: str) -> None:
-    """Record ``batch`` as committed: one small file in the log folder.
+    """Record ``batch`` as committed: one new small file in the log folder.
 
-    Writing the file is the commit point; recording a batch again rewrites
-    its own file, so the log never holds a batch twice.
+    Writing the file is the commit point. Readers take the set of batch ids,
+    so recording a batch again is harmless and no earlier file is touched.
     """
-    import hashlib
     row = spark.createDataFrame([(batch,)], "batch string") \
         .select("batch", F.current_timestamp().alias("committed_at"))
-    key = hashlib.sha1(batch.encode()).hexdigest()
-    row.coalesce(1).write.mode("overwrite").parquet(f"{_log_dir(spark, namespace, log)}/{key}")
+    row.coalesce(1).write.mode("errorifexists").parquet(
+        f"{_log_dir(spark, namespace, log)}/{uuid.uuid4().hex}")
 
 
 def read_table(spark: SparkSession, namespace: str, name: str, batches: set[str]) -> DataFrame:
