@@ -8,11 +8,19 @@ from pyspark.sql import SparkSession
 #: and aggregations from runtime sizes: small sides are broadcast only when
 #: their measured size is under the threshold, hot join keys are split across
 #: tasks and shuffle partitions are coalesced to their real size.
+#: For very large inputs, start with many shuffle partitions (for example
+#: total shuffle bytes / 128 MB) and let adaptive execution coalesce them;
+#: ``advisoryPartitionSizeInBytes`` is the target it coalesces and splits to.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
