@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.plans.silver import silver_order_items, silver_orders
+from marketlake.operators.rows import dedupe_by_key, latest_per_key
+from marketlake.plans.silver import silver_order_items, silver_orders, type_orders
 from marketlake.sources import partitioned as parts
 
 #: Batch id given to rows whose batch text is NULL; sorts after every month text.
@@ -15,8 +14,16 @@ NO_BATCH = "~none"
 
 
 def batch_key(text_col: str) -> F.Column:
-    """Batch id of a row: the first seven characters (month) of a time text."""
-    return F.coalesce(F.substring(F.col(text_col), 1, 7), F.lit(NO_BATCH))
+    """Batch id of a row from the first seven characters (month) of a time text.
+
+    The id is ``h`` followed by the hex form of those characters: hex keeps
+    the text order, uses only characters that are safe in folder names, and
+    never leaves an id empty (an empty partition value would be stored as
+    NULL). Rows without a text get :data:`NO_BATCH`, which sorts after every
+    other id.
+    """
+    return F.coalesce(F.concat(F.lit("h"), F.hex(F.substring(F.col(text_col), 1, 7))),
+                      F.lit(NO_BATCH))
 
 
 def batch_ids(df: DataFrame, text_col: str) -> list[str]:
@@ -29,45 +36,46 @@ def batch_ids(df: DataFrame, text_col: str) -> list[str]:
 
 
 def upsert_orders(raw_orders: DataFrame, namespace: str, name: str = "orders_upserted",
-                  stop_after: int | None = None,
-                  on_batch: Callable[[str], None] | None = None) -> DataFrame:
+                  stop_after: int | None = None) -> DataFrame:
     """Merge monthly order batches by ``order_id`` into a stored silver_orders table.
 
-    For each batch not yet committed: its rows are typed and deduplicated as
-    in silver_orders; an id already stored under another batch is removed
-    there (only partitions holding such ids are rewritten), and the batch's
-    partition becomes its earlier rows without the incoming ids plus the
-    incoming rows. The batch is then logged. Re-applying a batch changes
-    nothing; a stop at any point is completed by running again.
+    Batches are applied in ascending order: an id takes the row of the last
+    batch that holds it (within one batch, the silver_orders survivor), and an
+    id already stored under another batch is removed there. All pending
+    batches are merged in one pass: only partitions that gain or lose rows are
+    rewritten, in one write, and each is swapped in by its own catalog update;
+    the batches are then logged. Re-applying batches changes nothing, and a
+    stop at any point is completed by running again. ``stop_after`` limits a
+    run to the first batches (to resume later).
     """
     spark = raw_orders.sparkSession
     log = f"{name}_batches"
-    keyed = raw_orders.withColumn(parts.BATCH_COLUMN, batch_key("order_purchase_timestamp"))
+    b = parts.BATCH_COLUMN
     parts.ensure_table(spark, namespace, name, silver_orders(raw_orders.limit(0)).schema)
     done = parts.committed(spark, namespace, log)
-    for i, batch in enumerate(batch_ids(raw_orders, "order_purchase_timestamp")):
-        if batch in done:
-            continue
-        if stop_after is not None and i >= stop_after:
-            break
-        incoming = silver_orders(keyed.where(F.col(parts.BATCH_COLUMN) == batch)
-                                      .drop(parts.BATCH_COLUMN))
+    ordered = batch_ids(raw_orders, "order_purchase_timestamp")
+    pending = [x for x in ordered if x not in done]
+    if stop_after is not None:
+        pending = [x for x in pending if ordered.index(x) < stop_after]
+    if pending:
+        keyed = raw_orders.withColumn(b, batch_key("order_purchase_timestamp")) \
+                          .where(F.col(b).isin(pending))
+        cols = [c for c in raw_orders.columns if not c.startswith("_")]
+        per_batch = dedupe_by_key(keyed.select(*cols, b), [b, "order_id"],
+                                  prefer=[F.col("order_delivered_customer_date").isNull()])
+        winners = latest_per_key(per_batch, ["order_id"], by=F.col(b),
+                                 keep=[b] + [c for c in cols if c != "order_id"])
+        incoming = type_orders(winners, keep=[b])
         stored = spark.table(f"`{namespace}`.`{name}`")
-        ids = incoming.select("order_id")
         present = parts.partitions(spark, namespace, name)
-        elsewhere = [r[0] for r in stored.where(F.col(parts.BATCH_COLUMN) != batch)
-                                         .join(ids, "order_id", "left_semi")
-                                         .select(parts.BATCH_COLUMN).distinct().collect()]
-        for other in elsewhere:
-            kept = parts.read_batch(spark, namespace, name, other).join(ids, "order_id", "left_anti")
-            parts.write_batch(kept, namespace, name, other, exists=True)
-        own = parts.read_batch(spark, namespace, name, batch).join(ids, "order_id", "left_anti") \
-            if batch in present else None
-        merged = incoming if own is None else own.unionByName(incoming)
-        parts.write_batch(merged, namespace, name, batch, exists=batch in present)
-        parts.record(spark, namespace, log, batch)
-        if on_batch:
-            on_batch(batch)
+        touched = {r[0] for r in stored.join(incoming.select("order_id"), "order_id", "left_semi")
+                                      .select(b).distinct().collect()}
+        affected = touched | set(pending)
+        kept = (stored.where(F.col(b).isin(sorted(affected)))
+                      .join(incoming.select("order_id"), "order_id", "left_anti"))
+        new_rows = kept.unionByName(incoming.select(*kept.columns))
+        parts.write_batches(new_rows, namespace, name, affected, present)
+        parts.record(spark, namespace, log, pending)
     return parts.read_table(spark, namespace, name, parts.committed(spark, namespace, log))
 
 
@@ -75,24 +83,25 @@ def append_items(raw_items: DataFrame, namespace: str, name: str = "items_append
                  stop_after: int | None = None) -> DataFrame:
     """Append item lines to a stored silver_order_items table in monthly batches, exactly once.
 
-    Batches are the months of ``shipping_limit_date``. Each uncommitted batch
-    is typed and written as its own partition (replacing any half-done
-    attempt) and then logged; committed batches are skipped, so reruns and
-    restarts neither double nor lose lines. Readers see committed batches only.
+    Batches are the months of ``shipping_limit_date``. All uncommitted
+    batches are typed and written in one job, one partition each (replacing
+    any half-done attempt), swapped in partition by partition and then
+    logged; committed batches are skipped, so reruns and restarts neither
+    double nor lose lines. Readers see committed batches only.
     """
     spark = raw_items.sparkSession
     log = f"{name}_batches"
-    keyed = raw_items.withColumn(parts.BATCH_COLUMN, batch_key("shipping_limit_date"))
+    b = parts.BATCH_COLUMN
     parts.ensure_table(spark, namespace, name, silver_order_items(raw_items.limit(0)).schema)
     done = parts.committed(spark, namespace, log)
-    for i, batch in enumerate(batch_ids(raw_items, "shipping_limit_date")):
-        if batch in done:
-            continue
-        if stop_after is not None and i >= stop_after:
-            break
-        present = parts.partitions(spark, namespace, name)
-        lines = silver_order_items(keyed.where(F.col(parts.BATCH_COLUMN) == batch)
-                                        .drop(parts.BATCH_COLUMN))
-        parts.write_batch(lines, namespace, name, batch, exists=batch in present)
-        parts.record(spark, namespace, log, batch)
+    ordered = batch_ids(raw_items, "shipping_limit_date")
+    pending = [x for x in ordered if x not in done]
+    if stop_after is not None:
+        pending = [x for x in pending if ordered.index(x) < stop_after]
+    if pending:
+        keyed = raw_items.withColumn(b, batch_key("shipping_limit_date"))
+        lines = silver_order_items(keyed, keep=[b])
+        parts.write_batches(lines, namespace, name, set(pending),
+                            parts.partitions(spark, namespace, name))
+        parts.record(spark, namespace, log, pending)
     return parts.read_table(spark, namespace, name, parts.committed(spark, namespace, log))

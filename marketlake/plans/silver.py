@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ SILVER_ORDERS_COLUMNS = [
     "order_estimated_delivery_date", "purchase_date", "delivery_days", "on_time_flag"]
 
 
-def type_orders(orders: DataFrame) -> DataFrame:
+def type_orders(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the three order times and derive purchase day, delivery days and on-time flag.
 
     Times are read as UTC wall-clock texts; invalid texts become NULL.
@@ -40,6 +42,7 @@ def type_orders(orders: DataFrame) -> DataFrame:
         F.when(delivered <= estimate, F.lit(1))
          .when(delivered.isNotNull(), F.lit(0))
          .cast("int").alias("on_time_flag"),
+        *keep,
     )
 
 
@@ -56,12 +59,12 @@ def silver_orders(orders: DataFrame) -> DataFrame:
     return type_orders(survivors)
 
 
-def silver_order_items(items: DataFrame) -> DataFrame:
+def silver_order_items(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every item line, repeats included, with price and freight as doubles."""
     return items.select(
         "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
         F.col("price").cast("double").alias("price"),
-        F.col("freight_value").cast("double").alias("freight_value"))
+        F.col("freight_value").cast("double").alias("freight_value"), *keep)
 
 
 def silver_products(products: DataFrame, translation: DataFrame) -> DataFrame:

@@ -74,6 +74,43 @@ def _log_dir(spark: SparkSession, namespace: str, log: str) -> str:
     return f"{catalog.ensure_namespace(spark, namespace)}/_logs/{log}"
 
 
+def write_batches(df: DataFrame, namespace: str, name: str, batches: set[str],
+                  present: set[str]) -> None:
+    """Write new contents for several partitions in one job and swap each in.
+
+    ``df`` carries the batch column. Each listed batch becomes the rows of
+    ``df`` with that batch id; a listed batch with no rows is detached from
+    the table (its files stay where they are). Every partition is swapped by
+    its own catalog update once the single write has committed.
+    """
+    spark = df.sparkSession
+    if not batches:
+        return
+    root = catalog.ensure_namespace(spark, namespace)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    path = f"{root}/_tables/{name}/parts/{uuid.uuid4().hex}-{stamp}"
+    df.where(F.col(BATCH_COLUMN).isin(sorted(batches))).write.mode("errorifexists") \
+      .partitionBy(BATCH_COLUMN).parquet(path)
+    schema = df.schema
+    written = (spark.read.schema(schema).option("basePath", path).parquet(path)
+                    .select(BATCH_COLUMN, F.input_file_name().alias("_f")).distinct().collect())
+    folders = {}
+    for row in written:
+        folders.setdefault(row[0], row[1].rsplit("/", 1)[0])
+    table = _q(namespace, name)
+    for batch in sorted(batches):
+        spec = f"PARTITION (`{BATCH_COLUMN}` = {_lit(batch)})"
+        if batch in folders:
+            verb = "SET LOCATION" if batch in present else None
+            if verb:
+                spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folders[batch]}'")
+            else:
+                spark.sql(f"ALTER TABLE {table} ADD {spec} LOCATION '{folders[batch]}'")
+        elif batch in present:
+            spark.sql(f"ALTER TABLE {table} DROP {spec}")
+    spark.catalog.refreshTable(f"{namespace}.{name}")
+
+
 def committed(spark: SparkSession, namespace: str, log: str) -> set[str]:
     """Batch ids recorded as committed in ``log``."""
     path = _log_dir(spark, namespace, log)
@@ -86,13 +123,14 @@ def committed(spark: SparkSession, namespace: str, log: str) -> set[str]:
         raise
 
 
-def record(spark: SparkSession, namespace: str, log: str, batch: str) -> None:
-    """Record ``batch`` as committed: one new small file in the log folder.
+def record(spark: SparkSession, namespace: str, log: str, batch: str | list[str]) -> None:
+    """Record one or more batches as committed: one new small file in the log folder.
 
     Writing the file is the commit point. Readers take the set of batch ids,
     so recording a batch again is harmless and no earlier file is touched.
     """
-    row = spark.createDataFrame([(batch,)], "batch string") \
+    batches = [batch] if isinstance(batch, str) else list(batch)
+    row = spark.createDataFrame([(b,) for b in batches], "batch string") \
         .select("batch", F.current_timestamp().alias("committed_at"))
     row.coalesce(1).write.mode("errorifexists").parquet(
         f"{_log_dir(spark, namespace, log)}/{uuid.uuid4().hex}")
