@@ -92,11 +92,11 @@ def write_batches(df: DataFrame, namespace: str, name: str, batches: set[str],
     df.where(F.col(BATCH_COLUMN).isin(sorted(batches))).write.mode("errorifexists") \
       .partitionBy(BATCH_COLUMN).parquet(path)
     schema = df.schema
+    # Only partition values and file names are read back (no data columns),
+    # one row per partition.
     written = (spark.read.schema(schema).option("basePath", path).parquet(path)
-                    .select(BATCH_COLUMN, F.input_file_name().alias("_f")).distinct().collect())
-    folders = {}
-    for row in written:
-        folders.setdefault(row[0], row[1].rsplit("/", 1)[0])
+                    .groupBy(BATCH_COLUMN).agg(F.min(F.input_file_name()).alias("_f")).collect())
+    folders = {row[0]: row[1].rsplit("/", 1)[0] for row in written}
     table = _q(namespace, name)
     for batch in sorted(batches):
         spec = f"PARTITION (`{BATCH_COLUMN}` = {_lit(batch)})"
