@@ -95,7 +95,7 @@ def write_batches(df: DataFrame, namespace: str, name: str, batches: set[str],
     # Only partition values and file names are read back (no data columns),
     # one row per partition.
     written = (spark.read.schema(schema).option("basePath", path).parquet(path)
-                    .groupBy(BATCH_COLUMN).agg(F.min(F.input_file_name()).alias("_f")).collect())
+                    .groupBy(BATCH_COLUMN).agg(F.min("_metadata.file_path").alias("_f")).collect())
     folders = {row[0]: row[1].rsplit("/", 1)[0] for row in written}
     table = _q(namespace, name)
     for batch in sorted(batches):
