@@ -43,3 +43,46 @@ def attach_aggregates(parent: DataFrame, child: DataFrame, key: str,
     """
     reduced = child.groupBy(key).agg(*[expr.alias(name) for name, expr in measures.items()])
     return parent.join(reduced, on=key, how="left")
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, counters: int = 2000) -> list:
+    """Keys holding at least ``min_share`` of the rows of ``df`` (at most 1/min_share keys).
+
+    Found in one pass with bounded-memory Misra-Gries summaries; estimates
+    undercount by at most rows/(counters+1), so every key above
+    ``min_share + 1/(counters+1)`` is found. Only the short list of keys
+    reaches the driver.
+    """
+    from marketlake.plans.baskets import heavy_hitters
+
+    limit = int(1 / min_share)
+    total = df.count()
+    if total == 0:
+        return []
+    top = heavy_hitters(df.select(key).where(F.col(key).isNotNull()), key, limit, counters).collect()
+    return [r[key] for r in top if r["lines"] >= min_share * total]
+
+
+def salted_lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str],
+                  hot: Sequence, salt_by: Sequence[str], salts: int = 32) -> DataFrame:
+    """Left lookup of ``columns`` from ``dim`` (one row per key) that spreads hot keys.
+
+    Fact rows with a key in ``hot`` get a salt 0..salts-1 from a hash of
+    ``salt_by``; the dimension rows of those keys are repeated once per salt
+    (at most ``len(hot) * salts`` extra rows) and the join runs on
+    (key, salt). A hot key is thereby split over ``salts`` tasks in a single
+    scan and shuffle; other keys keep salt 0. Every fact row is kept.
+    """
+    out_cols = fact.columns + [c for c in columns if c not in fact.columns]
+    if not hot:
+        return fact.join(dim.select(key, *columns), key, "left").select(*out_cols)
+    hot = list(hot)
+    fact_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    salted_fact = fact.withColumn(
+        "_salt", F.when(fact_hot, F.pmod(F.xxhash64(*salt_by), F.lit(salts)).cast("int"))
+                  .otherwise(F.lit(0)))
+    salted_dim = (dim.select(key, *columns)
+                     .withColumn("_salt", F.explode(
+                         F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
+                          .otherwise(F.array(F.lit(0))))))
+    return salted_fact.join(salted_dim, [key, "_salt"], "left").select(*out_cols)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.money import exact_mean, exact_sum
 from marketlake.functions.times import year_month
 from marketlake.operators.calendar import date_bounds, date_spine
-from marketlake.operators.joins import enrich
+from marketlake.operators.joins import enrich, hot_keys, salted_lookup
 from marketlake.plans.silver import SILVER_VIEWS
 from marketlake.plans.sqltext import with_views
 
@@ -43,18 +43,25 @@ def order_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def gold_fact_order_items(items: DataFrame, orders: DataFrame, products: DataFrame,
-                          customers: DataFrame, sellers: DataFrame) -> DataFrame:
+                          customers: DataFrame, sellers: DataFrame,
+                          hot_sellers: list | None = None) -> DataFrame:
     """Each item line with purchase day, customer, category and both states attached.
 
-    Every line is kept; a lookup that finds nothing leaves NULLs.
+    Every line is kept; a lookup that finds nothing leaves NULLs. Sellers
+    that hold a large share of the lines (one may hold a third of them) are
+    looked up with salting, so a hot seller is spread over many tasks; the
+    list of hot sellers is found from the item lines when not given.
     """
+    if hot_sellers is None:
+        hot_sellers = hot_keys(items, "seller_id")
     order_side = order_customers(orders.select("order_id", "purchase_date", "customer_id"),
                                  customers)
     fact = enrich(items, [
         (order_side, "order_id", ["purchase_date", "customer_id", "customer_state"]),
         (products, "product_id", ["category_english"]),
-        (sellers, "seller_id", ["seller_state"]),
     ])
+    fact = salted_lookup(fact, sellers, "seller_id", ["seller_state"], hot_sellers,
+                         salt_by=["order_id", "order_item_id"])
     return fact.select(*FACT_COLUMNS)
 
 

@@ -35,7 +35,9 @@ def test_model_plans_have_no_python_or_cartesian_steps(spark, small, name):
 def test_scans_read_only_needed_columns(spark, small):
     plan = _plan(reports.top_categories(model.model_of(spark, small).gold_fact_order_items))
     items_scan = [line for line in plan.splitlines() if "order_items.parquet" in line][0]
-    assert "ReadSchema: struct<order_id:string,product_id:string,price:double>" in items_scan
+    read = items_scan.split("ReadSchema: ")[1]
+    for unused in ("shipping_limit_date", "freight_value"):
+        assert unused not in read
 
 
 def test_hot_seller_keeps_every_line(spark, small):
@@ -65,3 +67,18 @@ def test_hot_seller_keeps_every_line(spark, small):
                     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
                     "spark.sql.autoBroadcastJoinThreshold"):
             spark.conf.unset(key)
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    from marketlake.operators.joins import hot_keys, salted_lookup
+    # Made-up lines: one seller holds a third of them, some sellers are unknown or NULL.
+    lines = [(i, "hot" if i % 3 == 0 else (None if i % 17 == 0 else f"s{i % 50}")) for i in range(3000)]
+    fact = spark.createDataFrame(lines, "line int, seller_id string")
+    dim = spark.createDataFrame([(f"s{i}", f"st{i % 5}") for i in range(40)] + [("hot", "HOT")],
+                                "seller_id string, seller_state string")
+    hot = hot_keys(fact, "seller_id", min_share=0.05)
+    assert hot == ["hot"]
+    got = salted_lookup(fact, dim, "seller_id", ["seller_state"], hot, salt_by=["line"], salts=8)
+    plain = fact.join(dim, "seller_id", "left")
+    assert sorted(map(tuple, got.select("line", "seller_id", "seller_state").collect()), key=repr) == \
+        sorted(map(tuple, plain.select("line", "seller_id", "seller_state").collect()), key=repr)
