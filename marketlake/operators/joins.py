@@ -45,22 +45,18 @@ def attach_aggregates(parent: DataFrame, child: DataFrame, key: str,
     return parent.join(reduced, on=key, how="left")
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01, counters: int = 2000) -> list:
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
     """Keys holding at least ``min_share`` of the rows of ``df`` (at most 1/min_share keys).
 
-    Found in one pass with bounded-memory Misra-Gries summaries; estimates
-    undercount by at most rows/(counters+1), so every key above
-    ``min_share + 1/(counters+1)`` is found. Only the short list of keys
-    reaches the driver.
+    Counted with one aggregation that combines on the map side (each task
+    ships one count per key it saw) and filtered against the row total read
+    through a scalar subquery; only the short list of hot keys reaches the
+    driver.
     """
-    from marketlake.plans.baskets import heavy_hitters
-
-    limit = int(1 / min_share)
-    total = df.count()
-    if total == 0:
-        return []
-    top = heavy_hitters(df.select(key).where(F.col(key).isNotNull()), key, limit, counters).collect()
-    return [r[key] for r in top if r["lines"] >= min_share * total]
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") >= F.lit(min_share) * total.scalar())
+    return [r[0] for r in hot.orderBy(F.col("_n").desc(), F.col(key)).select(key).collect()]
 
 
 def salted_lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str],
