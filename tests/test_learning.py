@@ -1,4 +1,4 @@
-"""Learning jobs, judged on held-out data and on the shape of their output."""
+"""Learning jobs, evaluated on held-out data and on the shape of their output."""
 
 from __future__ import annotations
 
