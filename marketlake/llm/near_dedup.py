@@ -19,6 +19,9 @@ from marketlake.session import materialize
 COORDINATES = 64
 MULTIPLIERS = np.random.default_rng(8).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+#: How far the share of equal minwise values may fall below a similarity: four standard errors at 0.8.
+MARGIN = 0.2
+
 SET_SCHEMA = "doc_id long, n_shingles long, digest binary, minwise binary"
 NODE_SCHEMA = "node long, doc_id long, n_shingles long"
 
@@ -156,23 +159,28 @@ def candidate_pairs(sets: DataFrame, similarity: float, trees: int, depth: int,
             nodes.join(pivots, "node").join(values, "doc_id")
                  .select("node", "doc_id", "n_shingles", "minwise", "pivot",
                          agreement(F.col("minwise"), F.col("pivot_minwise")).alias("like")), "path-crowds")
-        pairs.append(crowd.where((F.col("like") >= similarity - 0.25) & (F.col("doc_id") != F.col("pivot")))
+        pairs.append(crowd.where((F.col("like") >= similarity - MARGIN) & (F.col("doc_id") != F.col("pivot")))
                           .select(*pair("doc_id", "pivot")))
-        unlike = F.col("like") < (1 + similarity) / 2
+        unlike = F.col("like") < similarity
         apart = materialize(crowd.groupBy("node").agg(F.sum(unlike.cast("int")).alias("n")), "path-apart")
         few = apart.where((F.col("n") > 0) & (F.col("n") <= small)).select("node")
         odd = materialize(crowd.where(unlike).join(few, "node").groupBy("node")
                                .agg(F.collect_list(F.struct("doc_id", "minwise")).alias("odd")), "path-odd")
         against = crowd.join(odd, "node").select("doc_id", "minwise", F.explode("odd").alias("o"))
         pairs.append(against.where(F.col("doc_id") != F.col("o.doc_id"))
-                            .where(agreement(F.col("minwise"), F.col("o.minwise")) >= similarity - 0.25)
+                            .where(agreement(F.col("minwise"), F.col("o.minwise")) >= similarity - MARGIN)
                             .select(*pair("doc_id", "o.doc_id")))
         nodes = descend(crowd.join(apart.where(F.col("n") > small).select("node"), "node")
-                             .select("node", "doc_id", "n_shingles", "minwise"), 1, trees, similarity)
-    out = pairs[0]
-    for more in pairs[1:]:
+                             .select("node", "doc_id", "n_shingles", "minwise"), 2, trees, similarity)
+        pairs = [materialize(union(pairs).distinct(), "path-pairs")]
+    return union(pairs).distinct()
+
+
+def union(tables: list[DataFrame]) -> DataFrame:
+    out = tables[0]
+    for more in tables[1:]:
         out = out.unionByName(more)
-    return out.distinct()
+    return out
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -183,14 +191,20 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
                  .select("a", "b"))
 
 
-def linked_sets(docs: DataFrame, pairs: DataFrame, size: int, similarity: float) -> DataFrame:
+def linked_sets(docs: DataFrame, pairs: DataFrame, classes: DataFrame, size: int,
+                similarity: float) -> DataFrame:
     """Components (node, component) of the sets that the confirmed pairs link.
 
-    Each set is first confirmed against its smallest partner only. Of the
-    other pairs, those whose sets are connected by then can't add anything;
-    the rest are confirmed too.
+    Pairs whose minwise values rule out the similarity are dropped. Each set
+    is then confirmed against its likeliest partner only. Of the other pairs,
+    those whose sets are connected by then can't add anything; the rest are
+    confirmed too.
     """
-    pairs = materialize(pairs, "near-pairs")
+    values = classes.select("doc_id", "minwise")
+    pairs = materialize(
+        pairs.join(values.toDF("a", "va"), "a").join(values.toDF("b", "vb"), "b")
+             .select("a", "b", agreement(F.col("va"), F.col("vb")).alias("like"))
+             .where(F.col("like") >= similarity - MARGIN), "near-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
 
     def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,10 +215,9 @@ def linked_sets(docs: DataFrame, pairs: DataFrame, size: int, similarity: float)
 
     sets = materialize(docs.join(wanted, "doc_id").select("doc_id", "text")
                            .mapInPandas(expand, "doc_id long, shingles array<long>"), "near-sets")
-    nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    nearest = pairs.groupBy("b").agg(F.max_by("a", F.struct("like", -F.col("a"))).alias("a")).select("a", "b")
     links = materialize(confirmed(nearest, sets, similarity), "near-links")
     found = connected_components(links, "a", "b")
-    side = lambda name: F.coalesce(name, F.lit(-1))
     rest = (pairs.join(found.toDF("a", "ca"), "a", "left").join(found.toDF("b", "cb"), "b", "left")
                  .where(F.col("ca").isNull() | F.col("cb").isNull() | (F.col("ca") != F.col("cb")))
                  .select("a", "b").join(nearest, ["a", "b"], "left_anti"))
@@ -233,8 +246,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     described = materialize(describe_sets(docs, shingle_words), "near-described")
     filled = described.where("n_shingles > 0")
     same = materialize(filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "near-classes")
-    sets = filled.join(same.select("doc_id"), "doc_id")
-    linked = linked_sets(docs, candidate_pairs(materialize(sets, "near-classes"), similarity, trees, depth, small),
+    classes = materialize(filled.join(same.select("doc_id"), "doc_id"), "near-classes")
+    linked = linked_sets(docs, candidate_pairs(classes, similarity, trees, depth, small), classes,
                          shingle_words, similarity)
     component = materialize(same.join(linked.toDF("doc_id", "component"), "doc_id", "left")
                                 .select("digest", F.coalesce("component", "doc_id").alias("component")),
