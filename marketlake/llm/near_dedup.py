@@ -16,11 +16,11 @@ from marketlake.operators.graph import connected_components
 from marketlake.session import materialize
 
 #: Minwise values kept of each set of shingles.
-COORDINATES = 64
+COORDINATES = 128
 MULTIPLIERS = np.random.default_rng(8).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: How far the share of equal minwise values may fall below a similarity: four standard errors at 0.8.
-MARGIN = 0.2
+MARGIN = 0.14
 
 SET_SCHEMA = "doc_id long, n_shingles long, digest binary, minwise binary"
 NODE_SCHEMA = "node long, doc_id long, n_shingles long"
@@ -121,59 +121,44 @@ def agreement(a: Column, b: Column) -> Column:
     return share(a, b)
 
 
-def pair(a: str, b: str) -> list[Column]:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-
 def candidate_pairs(sets: DataFrame, similarity: float, trees: int, depth: int, small: int) -> DataFrame:
     """Pairs of different sets that meet in a node of some tree and may be similar.
 
-    Nodes of at most ``small`` members are compared exhaustively. In a larger
-    one all members are compared with one of them. If that leaves no more than
-    ``small`` members unlike it, these are compared with the whole node;
-    otherwise the node branches on. Members that are all like one member are
-    connected through it, so a huge group of near copies costs one comparison
-    per member and node.
+    In each node all members are first compared with one of them, picked at
+    random. Those much like it are settled: they are connected through it, so
+    a huge group of near copies costs one comparison per member and node. The
+    others are compared exhaustively in nodes of at most ``small`` members; in
+    larger ones they branch on. A pair that this separates in one node still
+    meets in others, which pick other members.
     """
     pairs, nodes = [], descend(sets, depth, trees, similarity)
+    values = sets.select("doc_id", "minwise")
+    settled = similarity + (1 - similarity) / 4
     while True:
         nodes = materialize(nodes, "path-nodes")
-        sizes = materialize(
+        pivots = materialize(
             nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"),
                                       F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("pivot"))
-                 .where("size > 1"), "path-sizes")
+                 .where("size > 1").join(values.toDF("pivot", "pivot_minwise"), "pivot"), "path-pivots")
+        crowd = materialize(
+            nodes.join(pivots, "node").where(F.col("doc_id") != F.col("pivot")).join(values, "doc_id")
+                 .select("node", "size", "doc_id", "n_shingles", "pivot",
+                         agreement(F.col("minwise"), F.col("pivot_minwise")).alias("like")), "path-crowds")
+        pairs.append(crowd.where(F.col("like") >= similarity - MARGIN)
+                          .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")))
+        rest = crowd.where(F.col("like") < settled)
         members = F.sort_array(F.collect_list(F.struct("doc_id", "n_shingles")))
-        met = (nodes.join(sizes.where(F.col("size") <= small).select("node"), "node")
-                    .groupBy("node").agg(members.alias("m"))
-                    .select("m", F.posexplode("m").alias("i", "x"))
-                    .select("x", F.explode(F.slice("m", F.col("i") + 2, small)).alias("y")))
+        met = (rest.where(F.col("size") <= small).groupBy("node").agg(members.alias("m"))
+                   .select("m", F.posexplode("m").alias("i", "x"))
+                   .select("x", F.explode(F.slice("m", F.col("i") + 2, small)).alias("y")))
         pairs.append(met.where(100 * F.least("x.n_shingles", "y.n_shingles")
                                >= 100 * similarity * F.greatest("x.n_shingles", "y.n_shingles"))
                         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-        large = sizes.where(F.col("size") > small)
+        large = rest.where(F.col("size") > small)
         if large.isEmpty():
-            break
-        values = sets.select("doc_id", "minwise")
-        pivots = materialize(large.join(values.toDF("pivot", "pivot_minwise"), "pivot"), "path-pivots")
-        crowd = materialize(
-            nodes.join(pivots, "node").join(values, "doc_id")
-                 .select("node", "doc_id", "n_shingles", "minwise", "pivot",
-                         agreement(F.col("minwise"), F.col("pivot_minwise")).alias("like")), "path-crowds")
-        pairs.append(crowd.where((F.col("like") >= similarity - MARGIN) & (F.col("doc_id") != F.col("pivot")))
-                          .select(*pair("doc_id", "pivot")))
-        unlike = F.col("like") < similarity
-        apart = materialize(crowd.groupBy("node").agg(F.sum(unlike.cast("int")).alias("n")), "path-apart")
-        few = apart.where((F.col("n") > 0) & (F.col("n") <= small)).select("node")
-        odd = materialize(crowd.where(unlike).join(few, "node").groupBy("node")
-                               .agg(F.collect_list(F.struct("doc_id", "minwise")).alias("odd")), "path-odd")
-        against = crowd.join(odd, "node").select("doc_id", "minwise", F.explode("odd").alias("o"))
-        pairs.append(against.where(F.col("doc_id") != F.col("o.doc_id"))
-                            .where(agreement(F.col("minwise"), F.col("o.minwise")) >= similarity - MARGIN)
-                            .select(*pair("doc_id", "o.doc_id")))
-        nodes = descend(crowd.join(apart.where(F.col("n") > small).select("node"), "node")
-                             .select("node", "doc_id", "n_shingles", "minwise"), 2, trees, similarity)
-        pairs = [materialize(union(pairs).distinct(), "path-pairs")]
-    return union(pairs).distinct()
+            return union(pairs).distinct()
+        nodes = descend(large.select("node", "doc_id", "n_shingles").join(values, "doc_id"),
+                        3, trees, similarity)
 
 
 def union(tables: list[DataFrame]) -> DataFrame:
@@ -210,11 +195,12 @@ def linked_sets(docs: DataFrame, pairs: DataFrame, classes: DataFrame, size: int
     def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for frame in frames:
-            found = [s.view(np.int64) for s in shingle_sets(frame["text"], size, hasher)]
+            # Half of each hash tells the shingles of two documents apart and halves what is shuffled.
+            found = [np.unique(s.astype(np.uint32)).view(np.int32) for s in shingle_sets(frame["text"], size, hasher)]
             yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "shingles": pd.Series(found, dtype=object)})
 
     sets = materialize(docs.join(wanted, "doc_id").select("doc_id", "text")
-                           .mapInPandas(expand, "doc_id long, shingles array<long>"), "near-sets")
+                           .mapInPandas(expand, "doc_id long, shingles array<int>"), "near-sets")
     nearest = pairs.groupBy("b").agg(F.max_by("a", F.struct("like", -F.col("a"))).alias("a")).select("a", "b")
     links = materialize(confirmed(nearest, sets, similarity), "near-links")
     found = connected_components(links, "a", "b")
@@ -225,8 +211,8 @@ def linked_sets(docs: DataFrame, pairs: DataFrame, classes: DataFrame, size: int
     return found if more.isEmpty() else connected_components(links.unionByName(more), "a", "b")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, trees: int = 12,
-                    depth: int = 3, small: int = 40, text_col: str = "text",
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, trees: int = 14,
+                    depth: int = 4, small: int = 32, text_col: str = "text",
                     id_col: str = "doc_id") -> DataFrame:
     """Components of documents linked by the Jaccard similarity of their word shingles.
 
