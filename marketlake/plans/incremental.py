@@ -26,13 +26,31 @@ def batch_key(text_col: str) -> F.Column:
                       F.lit(NO_BATCH))
 
 
-def batch_ids(df: DataFrame, text_col: str) -> list[str]:
-    """Distinct batch ids in ascending text order, the NULL batch last.
+def batch_contents(df: DataFrame, text_col: str) -> dict[str, str]:
+    """Batch ids in ascending text order, the NULL batch last, each with a digest of its rows.
 
-    One row per batch (a month) reaches the driver.
+    The digest changes when rows are added to a month later on. One row per
+    batch (a month) reaches the driver.
     """
-    ids = [r[0] for r in df.select(batch_key(text_col)).distinct().collect()]
-    return sorted(i for i in ids if i != NO_BATCH) + ([NO_BATCH] if NO_BATCH in ids else [])
+    digest = F.concat_ws("-", F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")))
+    rows = df.groupBy(batch_key(text_col).alias("batch")).agg(digest.alias("digest")).collect()
+    return {r["batch"]: r["digest"] for r in sorted(rows, key=lambda r: (r["batch"] == NO_BATCH, r["batch"]))}
+
+
+def pending_batches(spark, contents: dict[str, str], namespace: str, name: str, log: str,
+                    stop_after: int | None) -> list[str]:
+    """Batches whose present rows have not been applied, or whose partition the catalog lacks.
+
+    A session catalog that was lost is thereby rebuilt from the landing.
+    """
+    done, present = parts.committed(spark, namespace, log), parts.partitions(spark, namespace, name)
+    return [b for i, (b, digest) in enumerate(contents.items())
+            if (f"{b}#{digest}" not in done or b not in present) and (stop_after is None or i < stop_after)]
+
+
+def applied(spark, namespace: str, log: str) -> set[str]:
+    """Ids of the batches that the log names."""
+    return {entry.split("#")[0] for entry in parts.committed(spark, namespace, log)}
 
 
 def upsert_orders(raw_orders: DataFrame, namespace: str, name: str = "orders_upserted",
@@ -52,11 +70,8 @@ def upsert_orders(raw_orders: DataFrame, namespace: str, name: str = "orders_ups
     log = f"{name}_batches"
     b = parts.BATCH_COLUMN
     parts.ensure_table(spark, namespace, name, silver_orders(raw_orders.limit(0)).schema)
-    done = parts.committed(spark, namespace, log)
-    ordered = batch_ids(raw_orders, "order_purchase_timestamp")
-    pending = [x for x in ordered if x not in done]
-    if stop_after is not None:
-        pending = [x for x in pending if ordered.index(x) < stop_after]
+    contents = batch_contents(raw_orders, "order_purchase_timestamp")
+    pending = pending_batches(spark, contents, namespace, name, log, stop_after)
     if pending:
         keyed = raw_orders.withColumn(b, batch_key("order_purchase_timestamp")) \
                           .where(F.col(b).isin(pending))
@@ -67,6 +82,10 @@ def upsert_orders(raw_orders: DataFrame, namespace: str, name: str = "orders_ups
                                  keep=[b] + [c for c in cols if c != "order_id"])
         incoming = type_orders(winners, keep=[b])
         stored = spark.table(f"`{namespace}`.`{name}`")
+        # A month that is applied again doesn't take back orders from a later month.
+        later = stored.select("order_id", F.col(b).alias("_stored"))
+        incoming = (incoming.join(later, "order_id", "left")
+                            .where(F.col("_stored").isNull() | (F.col("_stored") <= F.col(b))).drop("_stored"))
         present = parts.partitions(spark, namespace, name)
         touched = {r[0] for r in stored.join(incoming.select("order_id"), "order_id", "left_semi")
                                       .select(b).distinct().collect()}
@@ -75,8 +94,8 @@ def upsert_orders(raw_orders: DataFrame, namespace: str, name: str = "orders_ups
                       .join(incoming.select("order_id"), "order_id", "left_anti"))
         new_rows = kept.unionByName(incoming.select(*kept.columns))
         parts.write_batches(new_rows, namespace, name, affected, present)
-        parts.record(spark, namespace, log, pending)
-    return parts.read_table(spark, namespace, name, parts.committed(spark, namespace, log))
+        parts.record(spark, namespace, log, [f"{x}#{contents[x]}" for x in pending])
+    return parts.read_table(spark, namespace, name, applied(spark, namespace, log))
 
 
 def append_items(raw_items: DataFrame, namespace: str, name: str = "items_appended",
@@ -86,22 +105,19 @@ def append_items(raw_items: DataFrame, namespace: str, name: str = "items_append
     Batches are the months of ``shipping_limit_date``. All uncommitted
     batches are typed and written in one job, one partition each (replacing
     any half-done attempt), swapped in partition by partition and then
-    logged; committed batches are skipped, so reruns and restarts neither
-    double nor lose lines. Readers see committed batches only.
+    logged; batches whose rows are unchanged are skipped and a month that gained
+    lines is written anew, so reruns and restarts neither double nor lose lines. Readers see committed batches only.
     """
     spark = raw_items.sparkSession
     log = f"{name}_batches"
     b = parts.BATCH_COLUMN
     parts.ensure_table(spark, namespace, name, silver_order_items(raw_items.limit(0)).schema)
-    done = parts.committed(spark, namespace, log)
-    ordered = batch_ids(raw_items, "shipping_limit_date")
-    pending = [x for x in ordered if x not in done]
-    if stop_after is not None:
-        pending = [x for x in pending if ordered.index(x) < stop_after]
+    contents = batch_contents(raw_items, "shipping_limit_date")
+    pending = pending_batches(spark, contents, namespace, name, log, stop_after)
     if pending:
         keyed = raw_items.withColumn(b, batch_key("shipping_limit_date"))
         lines = silver_order_items(keyed, keep=[b])
         parts.write_batches(lines, namespace, name, set(pending),
                             parts.partitions(spark, namespace, name))
-        parts.record(spark, namespace, log, pending)
-    return parts.read_table(spark, namespace, name, parts.committed(spark, namespace, log))
+        parts.record(spark, namespace, log, [f"{x}#{contents[x]}" for x in pending])
+    return parts.read_table(spark, namespace, name, applied(spark, namespace, log))

@@ -61,6 +61,20 @@ def register(spark: SparkSession, namespace: str, name: str, path: str, schema=N
     spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
 
 
+def restore(spark: SparkSession, namespace: str, name: str) -> bool:
+    """Register the last committed version of a table that the catalog lacks; False if there is none."""
+    if table_exists(spark, namespace, name):
+        return True
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{ensure_namespace(spark, namespace)}/_tables/{name}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "v*/_SUCCESS")) if fs.exists(folder) else []
+    versions = [(f.getModificationTime(), f.getPath().getParent().toString()) for f in done or []]
+    if versions:
+        register(spark, namespace, name, max(versions)[1])
+    return bool(versions)
+
+
 def publish(df: DataFrame, namespace: str, name: str) -> tuple[DataFrame, int]:
     """Write ``df`` as the new version of ``namespace.name``; return it and its row count.
 

@@ -93,7 +93,7 @@ def _complete_to_table(agg: DataFrame, namespace: str, name: str) -> DataFrame:
                 .option("checkpointLocation", checkpoint_location(spark, namespace, name))
                 .trigger(availableNow=True).start())
     _run(query)
-    if not spark.catalog.tableExists(f"{namespace}.{name}"):
+    if not catalog.restore(spark, namespace, name):
         catalog.publish(spark.createDataFrame([], agg.schema), namespace, name)
     return catalog.read_table(spark, namespace, name)
 

@@ -50,3 +50,18 @@ def test_items_append_is_exactly_once(spark, small):
     incremental.append_items(raw, "t_inc")
     got = incremental.append_items(raw, "t_inc")
     assert _multiset(got) == _multiset(model_of(spark, small).silver_order_items)
+
+
+def test_late_rows_of_an_applied_month_are_merged_once(spark, small):
+    raw = RawTables(spark, small).order_items.where("shipping_limit_date IS NOT NULL").persist()
+    early = raw.where("pmod(xxhash64(order_id), 10) > 0")
+    assert incremental.append_items(early, "t_inc_late").count() == early.count()
+    incremental.append_items(raw, "t_inc_late")
+    assert incremental.append_items(raw, "t_inc_late").count() == raw.count()
+
+
+def test_a_lost_catalog_is_rebuilt(spark, small):
+    raw = RawTables(spark, small).order_headers
+    before = _multiset(incremental.upsert_orders(raw, "t_inc_lost"))
+    spark.sql("DROP TABLE t_inc_lost.orders_upserted")
+    assert _multiset(incremental.upsert_orders(raw, "t_inc_lost")) == before
