@@ -37,6 +37,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
                       .groupBy("a").agg(F.min("label").alias("_nbr")))
         step = (labels.join(via_nbr.withColumnRenamed("a", "node"), "node", "left")
                       .select("node", F.least("label", F.coalesce("_nbr", "label")).alias("label")))
+        # Both sides are read from storage, so a label that most nodes share is split over many tasks.
+        step = materialize(step, "components-steps")
         jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
                             "label", "left")
                       .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
@@ -74,8 +76,8 @@ def projected_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
     if n == 0:
         return nodes.select(F.col("s").alias(right), F.lit(0.0).alias("rank"))
     ranks = nodes.select("s", "_w", "_np", F.lit(1.0 / n).alias("r"))
-    # Stop when the L1 change bounds every coordinate's error below tolerance * min rank.
-    stop = tolerance * (1 - d) * (1 - d) / (d * n)
+    # Each round shrinks errors by the factor d, so the rest of them is bounded by the last change.
+    stop = tolerance * (1 - d) / d
     while True:
         x = ranks.select("s", F.when(F.col("_w") > 0, F.col("r") / F.col("_w"))
                               .otherwise(F.lit(0.0)).alias("_x"))
@@ -89,7 +91,7 @@ def projected_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
                              + d * (F.coalesce("_in", F.lit(0.0)) - F.col("_np") * F.col("_x")
                                     + F.col("_dm") / n)).alias("_r")))
         new = materialize(new, "pagerank-ranks")
-        delta = new.agg(F.sum(F.abs(F.col("_r") - F.col("r")))).first()[0]
+        delta = new.agg(F.max(F.abs(F.col("_r") - F.col("r")) / F.col("_r"))).first()[0]
         ranks = new.select("s", "_w", "_np", F.col("_r").alias("r"))
         if delta < stop:
             return ranks.select(F.col("s").alias(right), F.col("r").alias("rank"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -49,10 +48,11 @@ def running_total(df: DataFrame, order: Sequence[Column], values: dict[str, str]
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order) \
+               .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in values]
     totals = {r["pid"]: r for r in
-              ranged.groupBy(F.spark_partition_id().alias("pid")).agg(*sums).collect()}
+              ranged.groupBy(F.col("_part").alias("pid")).agg(*sums).collect()}
     offsets: dict[int, dict[str, int]] = {}
     acc = {c: 0 for c in values}
     for pid in range(ranged.rdd.getNumPartitions()):
@@ -61,15 +61,17 @@ def running_total(df: DataFrame, order: Sequence[Column], values: dict[str, str]
             for c in values:
                 acc[c] += int(totals[pid][c])
 
-    schema = StructType(ranged.schema.fields
+    schema = StructType(df.schema.fields
                         + [StructField(out, LongType(), True) for out in values.values()])
 
     def add_running(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = dict(offsets.get(TaskContext.get().partitionId(), {c: 0 for c in values}))
+        carry: dict[str, int] = {}
         for pdf in batches:
-            extra = {}
+            if len(pdf) and not carry:
+                carry = dict(offsets[int(pdf["_part"].iloc[0])])
+            pdf, extra = pdf.drop(columns="_part"), {}
             for c, out in values.items():
-                sums = pdf[c].fillna(0).astype("int64").cumsum() + carry[c]
+                sums = pdf[c].fillna(0).astype("int64").cumsum() + carry.get(c, 0)
                 if len(sums):
                     carry[c] = int(sums.iloc[-1])
                 extra[out] = sums

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from marketlake.session import checkpoint_dir
 
@@ -29,10 +28,15 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[str], carry: Sequ
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(key).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in order]
-    ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).checkpoint(eager=True)
-    last_cols = list(dict.fromkeys([key, *carry]))
+    # Times pass through the driver as whole microseconds, whatever its time zone.
+    times = [c for c in carry if df.schema[c].dataType == TimestampType()]
+    sources = {c: f"_micros_{c}" if c in times else c for c in carry}
+    ranged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+                .withColumns({"_part": F.spark_partition_id()}
+                             | {sources[c]: F.unix_micros(c) for c in times}).checkpoint(eager=True))
+    last_cols = list(dict.fromkeys([key, *sources.values()]))
     pos = F.struct(*[F.col(c) for c in [key, *order]])
-    lasts = (ranged.groupBy(F.spark_partition_id().alias("pid"))
+    lasts = (ranged.groupBy(F.col("_part").alias("pid"))
                    .agg(F.max_by(F.struct(*[F.col(c) for c in last_cols]), pos).alias("last"))
                    .collect())
     last_by_pid = {r["pid"]: r["last"].asDict() for r in lasts}
@@ -45,11 +49,13 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[str], carry: Sequ
 
     fields = {f.name: f for f in ranged.schema.fields}
     schema = StructType(ranged.schema.fields
-                        + [StructField(prefix + c, fields[c].dataType, True) for c in carry])
+                        + [StructField(prefix + c, fields[sources[c]].dataType, True) for c in carry])
 
     def add_previous(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = carry_in.get(TaskContext.get().partitionId())
+        last, begun = None, False
         for pdf in batches:
+            if len(pdf) and not begun:
+                last, begun = carry_in[int(pdf["_part"].iloc[0])], True
             if pdf.empty:
                 yield pdf.assign(**{prefix + c: pd.Series(dtype=object) for c in carry})
                 continue
@@ -61,10 +67,12 @@ def previous_in_order(df: DataFrame, key: str, order: Sequence[str], carry: Sequ
                 same[0] = False
             extra = {}
             for c in carry:
-                col = shifted[c].astype(object).where(same, None)
+                col = shifted[sources[c]].astype(object).where(same, None)
                 extra[prefix + c] = col.to_numpy()
             tail = pdf.iloc[-1]
             last = {c: tail[c] for c in last_cols}
             yield pdf.assign(**extra)
 
-    return ranged.mapInPandas(add_previous, schema)
+    out = ranged.mapInPandas(add_previous, schema)
+    return (out.withColumns({prefix + c: F.timestamp_micros(prefix + c) for c in times})
+               .drop("_part", *[sources[c] for c in times]))

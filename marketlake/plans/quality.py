@@ -73,7 +73,12 @@ def raw_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     rowstats = repeats[0]
     for r in repeats[1:]:
         rowstats = rowstats.unionByName(r)
-    return (per_column.join(rowstats, "table_name")
+    spark = rowstats.sparkSession
+    every = spark.createDataFrame([(t, c) for t, df in tables.items() for c in df.columns],
+                                  "table_name string, column_name string")
+    counted = ["nulls", "distinct_values"]
+    return (every.join(per_column, ["table_name", "column_name"], "left").na.fill(0, counted)
+                      .join(rowstats, "table_name")
                       .select("table_name", "column_name", "rows", "nulls", "distinct_values",
                               "repeated_rows"))
 

@@ -37,7 +37,7 @@ def _brute_words(messages):
     for m in messages:
         if m is None:
             continue
-        ws = regex.findall(r"[\p{L}\p{M}]+", unicodedata.normalize("NFC", m).lower())
+        ws = regex.findall(r"\p{L}+", unicodedata.normalize("NFC", m).lower())
         occ.update(ws)
         rev.update(set(ws))
     return occ, rev
