@@ -121,32 +121,70 @@ def agreement(a: Column, b: Column) -> Column:
     return share(a, b)
 
 
-def candidate_pairs(sets: DataFrame, similarity: float, trees: int, depth: int, small: int) -> DataFrame:
+def compare_with_pivots(crowd: DataFrame, similarity: float) -> DataFrame:
+    """Whether each member of a node is settled, and the pivots to which it may be linked.
+
+    A member is settled if it is a pivot, much like one, or similar to two.
+    For a member that is much like a pivot only the likeliest one is returned,
+    as the others lead to the same component.
+    """
+    enough = similarity + (1 - similarity) / 4
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if not len(frame):
+                continue
+            count = frame["pivots"].map(len).to_numpy()
+            begins, owner = np.cumsum(count) - count, np.repeat(np.arange(len(frame)), count)
+            pivots = [p for row in frame["pivots"] for p in row]
+            ids = np.array([p["pivot"] for p in pivots], dtype=np.int64)
+            theirs = np.frombuffer(b"".join(p["minwise"] for p in pivots), dtype="<u4").reshape(-1, COORDINATES)
+            own = np.frombuffer(b"".join(frame["minwise"]), dtype="<u4").reshape(-1, COORDINATES)
+            like = (own[owner] == theirs).mean(axis=1)
+            itself = ids == frame["doc_id"].to_numpy()[owner]
+            like[itself] = 0
+            best, pivot = np.maximum.reduceat(like, begins), np.logical_or.reduceat(itself, begins)
+            close = (best >= enough) & ~pivot
+            settled = pivot | close | (np.add.reduceat((like >= similarity).astype(int), begins) >= 2)
+            wanted = (like >= similarity - MARGIN) & ((like == best[owner]) | ~close[owner])
+            partners = [ids[start:start + n][wanted[start:start + n]] for start, n in zip(begins, count)]
+            yield frame[["node", "doc_id", "n_shingles"]].assign(settled=settled, partners=partners)
+
+    return crowd.mapInPandas(compare, f"{NODE_SCHEMA}, settled boolean, partners array<long>")
+
+
+def candidate_pairs(sets: DataFrame, similarity: float, trees: int, depth: int, small: int,
+                    pivots: int = 8) -> DataFrame:
     """Pairs of different sets that meet in a node of some tree and may be similar.
 
     In each node all members are first compared with one of them, picked at
-    random. Those much like it are settled: they are connected through it, so
-    a huge group of near copies costs one comparison per member and node. The
-    others are compared exhaustively in nodes of at most ``small`` members; in
-    larger ones they branch on. A pair that this separates in one node still
-    meets in others, which pick other members.
+    random, or with up to ``pivots`` in nodes of more than ``small`` members.
+    Those much like one are settled: they are connected through it, so a huge
+    group of near copies costs a few comparisons per member and node. Where at
+    most ``small`` others are left they are compared exhaustively; elsewhere
+    they branch on. A pair that this separates in one node still meets in
+    others, which pick other members.
     """
     pairs, nodes = [], descend(sets, depth, trees, similarity)
     values = sets.select("doc_id", "minwise")
-    settled = similarity + (1 - similarity) / 4
+    picked = F.array_distinct(F.array(*[F.min_by("doc_id", F.xxhash64("node", "doc_id", F.lit(turn)))
+                                        for turn in range(pivots)]))
     while True:
         nodes = materialize(nodes, "path-nodes")
-        pivots = materialize(
-            nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"),
-                                      F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("pivot"))
-                 .where("size > 1").join(values.toDF("pivot", "pivot_minwise"), "pivot"), "path-pivots")
-        crowd = materialize(
-            nodes.join(pivots, "node").where(F.col("doc_id") != F.col("pivot")).join(values, "doc_id")
-                 .select("node", "size", "doc_id", "n_shingles", "pivot",
-                         agreement(F.col("minwise"), F.col("pivot_minwise")).alias("like")), "path-crowds")
-        pairs.append(crowd.where(F.col("like") >= similarity - MARGIN)
+        shared = materialize(
+            nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), picked.alias("pivots")).where("size > 1")
+                 .select("node", F.when(F.col("size") > small, F.col("pivots"))
+                                  .otherwise(F.slice("pivots", 1, 1)).alias("pivots")), "path-pivots")
+        described = (shared.select("node", F.explode("pivots").alias("pivot")).join(values.toDF("pivot", "minwise"), "pivot")
+                           .groupBy("node").agg(F.collect_list(F.struct("pivot", "minwise")).alias("pivots")))
+        crowd = (nodes.join(shared.select("node"), "node", "left_semi").join(values, "doc_id")
+                      .join(described, "node"))
+        crowd = materialize(compare_with_pivots(crowd, similarity), "path-crowds")
+        pairs.append(crowd.select("doc_id", F.explode("partners").alias("pivot"))
                           .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")))
-        rest = crowd.where(F.col("like") < settled)
+        rest = crowd.where("NOT settled").select("node", "doc_id", "n_shingles")
+        sizes = rest.groupBy("node").agg(F.count(F.lit(1)).alias("size"))
+        rest = rest.join(sizes.where("size > 1"), "node")
         members = F.sort_array(F.collect_list(F.struct("doc_id", "n_shingles")))
         met = (rest.where(F.col("size") <= small).groupBy("node").agg(members.alias("m"))
                    .select("m", F.posexplode("m").alias("i", "x"))
