@@ -16,7 +16,7 @@ from marketlake.sources.schemas import RAW_SCHEMAS
 
 def freight_share_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per category: item revenue, freight and freight's share of what buyers pay."""
-    return sales.freight_share_by_category(model_of(spark, raw_dir).gold_fact_order_items)
+    return sales.freight_share_by_category(model_of(spark, raw_dir).item_lines("category_english"))
 
 
 def payment_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def orders_without_items(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_sellers_per_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The ten sellers with the highest item revenue in each purchase month."""
-    return sales.top_sellers_per_month(model_of(spark, raw_dir).gold_fact_order_items)
+    return sales.top_sellers_per_month(model_of(spark, raw_dir).item_lines("purchase_date"))
 
 
 def product_abc_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -43,33 +43,33 @@ def product_abc_classes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def seller_customer_state_flows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Item lines and revenue from seller state to customer state."""
-    return sales.seller_customer_state_flows(model_of(spark, raw_dir).gold_fact_order_items)
+    return sales.seller_customer_state_flows(model_of(spark, raw_dir).item_lines("seller_state", "customer_state"))
 
 
 def seller_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Top seller share and Herfindahl index of revenue per seller state."""
-    return sales.seller_concentration(model_of(spark, raw_dir).gold_fact_order_items)
+    return sales.seller_concentration(model_of(spark, raw_dir).item_lines("seller_state"))
 
 
 def daily_revenue_calendar(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily item revenue, orders and lines for every calendar day."""
     m = model_of(spark, raw_dir)
-    return sales.daily_revenue_calendar(m.gold_fact_order_items, m.gold_dim_date)
+    return sales.daily_revenue_calendar(m.item_lines("purchase_date"), m.gold_dim_date)
 
 
 def monthly_revenue_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Month-over-month item revenue growth."""
-    return sales.monthly_revenue_growth(model_of(spark, raw_dir).gold_fact_order_items)
+    return sales.monthly_revenue_growth(model_of(spark, raw_dir).item_lines("purchase_date"))
 
 
 def cumulative_revenue_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Running total of item revenue by purchase month."""
-    return sales.cumulative_revenue_by_month(model_of(spark, raw_dir).gold_fact_order_items)
+    return sales.cumulative_revenue_by_month(model_of(spark, raw_dir).item_lines("purchase_date"))
 
 
 def revenue_rollup_month_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Item revenue rolled up from month and category to grand total."""
-    return sales.revenue_rollup_month_category(model_of(spark, raw_dir).gold_fact_order_items)
+    return sales.revenue_rollup_month_category(model_of(spark, raw_dir).item_lines("purchase_date", "category_english"))
 
 
 def payment_type_mix_by_month(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ def review_comment_stats(spark: SparkSession, raw_dir: str) -> DataFrame:
 def review_score_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Review score distribution per category."""
     m = model_of(spark, raw_dir)
-    return reviews.review_score_by_category(m.gold_fact_order_items, m.silver_reviews)
+    return reviews.review_score_by_category(m.item_lines("category_english"), m.silver_reviews)
 
 
 # Baskets
@@ -205,7 +205,7 @@ def basket_product_pairs(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def category_association_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Association rules between categories bought together."""
-    return baskets.category_association_rules(model_of(spark, raw_dir).gold_fact_order_items)
+    return baskets.category_association_rules(model_of(spark, raw_dir).item_lines("category_english"))
 
 
 def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -297,7 +297,7 @@ def delivery_time_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
 def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weekly item lines per category forecast for the next eight weeks."""
     from marketlake.plans import learning
-    return learning.category_demand_forecast(model_of(spark, raw_dir).gold_fact_order_items)
+    return learning.category_demand_forecast(model_of(spark, raw_dir).item_lines("purchase_date", "category_english"))
 
 
 def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -329,3 +329,16 @@ def seller_delivery_scorecard(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per seller and purchase month: delivered orders, late rate and mean review."""
     m = model_of(spark, raw_dir)
     return delivery.seller_delivery_scorecard(m.silver_order_items, m.silver_orders, m.silver_reviews)
+
+
+# Assortment and delivery stages
+
+def category_price_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per category: price quartiles and each quartile band's share of revenue."""
+    return sales.category_price_bands(model_of(spark, raw_dir).item_lines("category_english"))
+
+
+def delivery_stage_times(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per purchase month: where delivery time goes and how often sellers miss the shipping deadline."""
+    raw = RawTables(spark, raw_dir)
+    return delivery.delivery_stage_times(raw.order_headers, raw.order_items)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlake.jobs import DEFAULT_NAMESPACE
-from marketlake.plans import gold, reports
+from marketlake.plans import gold, reconciliation, reports
 from marketlake.plans.model import GOLD_TABLES, SILVER_TABLES, MarketModel
 from marketlake.sources import catalog
-from marketlake.sources.raw import RawTables, add_lineage, source_path
+from marketlake.sources.raw import RawTables, add_lineage, read_file
 from marketlake.sources.schemas import BRONZE_TABLES, RAW_SCHEMAS
 
 
@@ -114,7 +115,7 @@ def order_item_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Report: the 15 categories with the highest item revenue."""
-    return reports.top_categories(model_of(spark, raw_dir).gold_fact_order_items)
+    return reports.top_categories(model_of(spark, raw_dir).item_lines("category_english"))
 
 
 def delivery_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -126,36 +127,44 @@ _COUNTS = StructType([StructField("table_name", StringType(), False),
                       StructField("rows", LongType(), False)])
 
 
-def _ingest(spark: SparkSession, raw_dir: str, namespace: str,
-            at: datetime) -> list[tuple[str, str, int]]:
-    landed, names = {}, {}
-    for source, table in BRONZE_TABLES.items():
-        path = source_path(raw_dir, source)
-        names[table] = path.rstrip("/").rsplit("/", 1)[-1]
-        df = spark.read.schema(RAW_SCHEMAS[source]).parquet(path)
-        landed[table] = add_lineage(df, names[table], at)
+#: File names of a Parquet landing and the bronze table that each becomes.
+PARQUET_FILES = {f"{source}.parquet": table for source, table in BRONZE_TABLES.items()}
+
+
+def _ingest(spark: SparkSession, raw_dir: str, namespace: str, at: datetime,
+            files: Mapping[str, str]) -> list[tuple[str, str, int]]:
+    schemas = {table: RAW_SCHEMAS[source] for source, table in BRONZE_TABLES.items()}
+    landed = {table: add_lineage(read_file(spark, f"{raw_dir.rstrip('/')}/{name}", schemas[table]), name, at)
+              for name, table in files.items()}
     done = catalog.publish_all(landed, namespace)
-    return [(names[t], t, done[t][1]) for t in BRONZE_TABLES.values()]
+    return [(name, table, done[table][1]) for name, table in files.items()]
 
 
-def bronze_ingest(spark: SparkSession, raw_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """Land the nine raw sources unchanged as bronze tables with lineage; report row counts."""
+def bronze_ingest(spark: SparkSession, raw_dir: str, namespace: str = DEFAULT_NAMESPACE,
+                  files: Mapping[str, str] = PARQUET_FILES) -> DataFrame:
+    """Land the nine raw sources unchanged as bronze tables with lineage; report row counts.
+
+    ``files`` maps file names under ``raw_dir`` to bronze tables; names ending
+    in ``.csv`` are read as CSV with a header, others as Parquet.
+    """
     at = datetime.now(timezone.utc)
-    rows = _ingest(spark, raw_dir, namespace, at)
+    rows = _ingest(spark, raw_dir, namespace, at, files)
     schema = StructType([StructField("source_file", StringType(), False)] + _COUNTS.fields)
     return spark.createDataFrame(rows, schema)
 
 
-def full_refresh(spark: SparkSession, raw_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+def full_refresh(spark: SparkSession, raw_dir: str, namespace: str = DEFAULT_NAMESPACE,
+                 files: Mapping[str, str] = PARQUET_FILES) -> DataFrame:
     """Rebuild all 24 bronze, silver and gold tables in layer order; report row counts.
 
-    Silver is built from the bronze tables just written and gold from the
-    stored silver tables, so each layer reads the one below it. Every table is
-    swapped in only after its write commits: a run that stops partway leaves
-    each table whole, and running again completes the set without appending.
+    ``files`` names the raw files as in :func:`bronze_ingest`. Silver is built
+    from the bronze tables just written and gold from the stored silver
+    tables, so each layer reads the one below it. Every table is swapped in
+    only after its write commits: a run that stops partway leaves each table
+    whole, and running again completes the set without appending.
     """
     at = datetime.now(timezone.utc)
-    counts = [(table, rows) for _, table, rows in _ingest(spark, raw_dir, namespace, at)]
+    counts = [(table, rows) for _, table, rows in _ingest(spark, raw_dir, namespace, at, files)]
 
     bronze = _BronzeTables(spark, namespace)
     model = MarketModel(bronze)
@@ -187,6 +196,12 @@ class _BronzeTables(RawTables):
         return self._cache[name]
 
 
+def layer_reconciliation(spark: SparkSession, raw_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Run the full refresh, then compare rows and money of its bronze, silver and gold tables."""
+    full_refresh(spark, raw_dir, namespace)
+    return reconciliation.compare_layers(lambda name: catalog.read_table(spark, namespace, name))
+
+
 def published_tables(spark: SparkSession, raw_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Run the full refresh, then list the tables it published in the namespace."""
     full_refresh(spark, raw_dir, namespace)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,50 +35,33 @@ def enrich(fact: DataFrame, lookups: Sequence[tuple[DataFrame, str, Sequence[str
     return out
 
 
-def attach_aggregates(parent: DataFrame, child: DataFrame, key: str,
-                      measures: Mapping[str, Column]) -> DataFrame:
-    """Reduce ``child`` to one row per ``key`` and left-join it to ``parent``.
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> Column:
+    """Keys holding at least ``min_share`` of the rows of ``df``, as an array (at most 1/min_share keys).
 
-    Aggregating before the join keeps the parent's grain: nothing fans out.
-    """
-    reduced = child.groupBy(key).agg(*[expr.alias(name) for name, expr in measures.items()])
-    return parent.join(reduced, on=key, how="left")
-
-
-def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
-    """Keys holding at least ``min_share`` of the rows of ``df`` (at most 1/min_share keys).
-
-    Counted with one aggregation that combines on the map side (each task
-    ships one count per key it saw) and filtered against the row total read
-    through a scalar subquery; only the short list of hot keys reaches the
-    driver.
+    The array is a scalar subquery: one aggregation that combines on the map
+    side, run as part of the query that uses it and not while it is planned.
     """
     total = df.agg(F.count(F.lit(1)).alias("_total"))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") >= F.lit(min_share) * total.scalar())
-    return [r[0] for r in hot.orderBy(F.col("_n").desc(), F.col(key)).select(key).collect()]
+    return (counts.where(F.col("_n") >= F.lit(min_share) * total.scalar())
+                  .agg(F.collect_list(key).alias("_hot")).scalar())
 
 
 def salted_lookup(fact: DataFrame, dim: DataFrame, key: str, columns: Sequence[str],
-                  hot: Sequence, salt_by: Sequence[str], salts: int = 32) -> DataFrame:
+                  hot: Column, salt_by: Sequence[str], salts: int = 32) -> DataFrame:
     """Left lookup of ``columns`` from ``dim`` (one row per key) that spreads hot keys.
 
-    Fact rows with a key in ``hot`` get a salt 0..salts-1 from a hash of
-    ``salt_by``; the dimension rows of those keys are repeated once per salt
-    (at most ``len(hot) * salts`` extra rows) and the join runs on
-    (key, salt). A hot key is thereby split over ``salts`` tasks in a single
-    scan and shuffle; other keys keep salt 0. Every fact row is kept.
+    Fact rows with a key in the array ``hot`` get a salt 0..salts-1 from a
+    hash of ``salt_by``; the dimension rows of those keys are repeated once
+    per salt and the join runs on (key, salt). A hot key is thereby split over
+    ``salts`` tasks in a single scan and shuffle; other keys keep salt 0.
+    Every fact row is kept.
     """
-    out_cols = fact.columns + [c for c in columns if c not in fact.columns]
-    if not hot:
-        return fact.join(dim.select(key, *columns), key, "left").select(*out_cols)
-    hot = list(hot)
-    fact_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    is_hot = F.coalesce(F.array_contains(hot, F.col(key)), F.lit(False))
     salted_fact = fact.withColumn(
-        "_salt", F.when(fact_hot, F.pmod(F.xxhash64(*salt_by), F.lit(salts)).cast("int"))
-                  .otherwise(F.lit(0)))
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*salt_by), F.lit(salts)).cast("int")).otherwise(F.lit(0)))
     salted_dim = (dim.select(key, *columns)
-                     .withColumn("_salt", F.explode(
-                         F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
-                          .otherwise(F.array(F.lit(0))))))
-    return salted_fact.join(salted_dim, [key, "_salt"], "left").select(*out_cols)
+                     .withColumn("_salts", F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+                                            .otherwise(F.array(F.lit(0))))
+                     .withColumn("_salt", F.explode("_salts")).drop("_salts"))
+    return salted_fact.join(salted_dim, [key, "_salt"], "left").select(*fact.columns, *columns)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.geo import haversine_km
-from marketlake.functions.times import utc_day_number
+from marketlake.functions.times import parse_utc_time, utc_day_number
 from marketlake.operators.rows import dedupe_by_key
 from marketlake.plans.gold import ENRICHED_VIEWS
 from marketlake.plans.silver import SILVER_VIEWS
@@ -125,6 +125,32 @@ def approx_delivery_days_quantiles(enriched: DataFrame, accuracy: int = 10_000)
                             F.col("_q")[1].cast("int").alias("p90")))
 
 
+def delivery_stage_times(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Per purchase month: mean days of approval, handling and transport, and missed shipping deadlines.
+
+    Orders count once, and only with valid times for all four steps. An
+    order's deadline is the earliest among its lines.
+    """
+    steps = {"purchase": "order_purchase_timestamp", "approval": "order_approved_at",
+             "carrier": "order_delivered_carrier_date", "customer": "order_delivered_customer_date"}
+    seconds = [F.unix_seconds(parse_utc_time(column)).alias(step) for step, column in steps.items()]
+    orders = (headers.select("order_id", F.substring(steps["purchase"], 1, 7).alias("year_month"), *seconds)
+                     .dropna(subset=list(steps)).groupBy("order_id")
+                     .agg(F.min(F.struct(*steps, "year_month")).alias("t")).select("order_id", "t.*"))
+    deadlines = items.groupBy("order_id").agg(
+        F.min(F.unix_seconds(parse_utc_time("shipping_limit_date"))).alias("deadline"))
+
+    def days(start: str, end: str) -> Column:
+        return F.sum(F.col(end) - F.col(start)) / F.count(F.lit(1)) / 86400
+
+    return orders.join(deadlines, "order_id", "left").groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        days("purchase", "approval").alias("approval_days"),
+        days("approval", "carrier").alias("handling_days"),
+        days("carrier", "customer").alias("transport_days"),
+        F.avg((F.col("carrier") > F.col("deadline")).cast("int")).alias("missed_deadline_share"))
+
+
 # Reference SQL (DuckDB over the raw tables as views).
 
 ZIP_CENTROIDS_SQL = """
@@ -232,3 +258,17 @@ SELECT seller_id, year_month, count(*) AS delivered_orders,
        avg(review_score) AS avg_review
 FROM d GROUP BY 1, 2
 """, silver_orders=SILVER_VIEWS["silver_orders"], silver_reviews=SILVER_VIEWS["silver_reviews"])
+
+DELIVERY_STAGE_TIMES_SQL = """
+WITH h AS (SELECT order_id, try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') AS p,
+                  try_strptime(order_approved_at, '%Y-%m-%d %H:%M:%S') AS a,
+                  try_strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') AS s,
+                  try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') AS c FROM order_headers),
+o AS (SELECT DISTINCT * FROM h WHERE p IS NOT NULL AND a IS NOT NULL AND s IS NOT NULL AND c IS NOT NULL),
+d AS (SELECT order_id, min(try_strptime(shipping_limit_date, '%Y-%m-%d %H:%M:%S')) AS due
+      FROM order_items GROUP BY 1)
+SELECT strftime(p, '%Y-%m') AS year_month, count(*) AS orders, avg(epoch(a) - epoch(p)) / 86400 AS approval_days,
+       avg(epoch(s) - epoch(a)) / 86400 AS handling_days, avg(epoch(c) - epoch(s)) / 86400 AS transport_days,
+       avg(CAST(s > due AS INTEGER)) AS missed_deadline_share
+FROM o LEFT JOIN d USING (order_id) GROUP BY 1
+"""

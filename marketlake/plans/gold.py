@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ FACT_COLUMNS = ["order_id", "order_item_id", "purchase_date", "product_id", "cat
                 "seller_id", "seller_state", "customer_id", "customer_state", "price",
                 "freight_value"]
 
+#: Columns of the item fact that item lines carry themselves.
+LINE_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
+
 ENRICHED_COLUMNS = ["customer_id", "order_id", "purchase_date", "order_status", "delivery_days",
                     "on_time_flag", "order_revenue", "order_freight", "item_count",
                     "payment_value", "payment_type_count", "review_score", "customer_state"]
@@ -44,25 +49,26 @@ def order_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def gold_fact_order_items(items: DataFrame, orders: DataFrame, products: DataFrame,
                           customers: DataFrame, sellers: DataFrame,
-                          hot_sellers: list | None = None) -> DataFrame:
+                          columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """Each item line with purchase day, customer, category and both states attached.
 
-    Every line is kept; a lookup that finds nothing leaves NULLs. Sellers
-    that hold a large share of the lines (one may hold a third of them) are
-    looked up with salting, so a hot seller is spread over many tasks; the
-    list of hot sellers is found from the item lines when not given.
+    Every line is kept; a lookup that finds nothing leaves NULLs. Only tables
+    that ``columns`` need are joined. Products and sellers that hold a large
+    share of the lines are spread over many tasks.
     """
-    if hot_sellers is None:
-        hot_sellers = hot_keys(items, "seller_id")
-    order_side = order_customers(orders.select("order_id", "purchase_date", "customer_id"),
-                                 customers)
-    fact = enrich(items, [
-        (order_side, "order_id", ["purchase_date", "customer_id", "customer_state"]),
-        (products, "product_id", ["category_english"]),
-    ])
-    fact = salted_lookup(fact, sellers, "seller_id", ["seller_state"], hot_sellers,
-                         salt_by=["order_id", "order_item_id"])
-    return fact.select(*FACT_COLUMNS)
+    fact = items
+    from_order = [c for c in ("purchase_date", "customer_id", "customer_state") if c in columns]
+    if from_order:
+        order_side = orders.select("order_id", "purchase_date", "customer_id")
+        if "customer_state" in columns:
+            order_side = order_customers(order_side, customers)
+        fact = enrich(fact, [(order_side, "order_id", from_order)])
+    for dimension, key, column in ((products, "product_id", "category_english"),
+                                   (sellers, "seller_id", "seller_state")):
+        if column in columns:
+            fact = salted_lookup(fact, dimension, key, [column], hot_keys(items, key),
+                                 salt_by=["order_id", "order_item_id"])
+    return fact.select(*columns)
 
 
 def order_item_totals(items: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -41,16 +41,14 @@ class MarketModel:
             "gold_dim_product": lambda: t("silver_products"),
             "gold_dim_customer": lambda: t("silver_customers"),
             "gold_dim_seller": lambda: t("silver_sellers"),
-            "gold_fact_order_items": lambda: gold.gold_fact_order_items(
-                t("silver_order_items"), t("silver_orders"), t("silver_products"),
-                t("silver_customers"), t("silver_sellers")),
+            "gold_fact_order_items": lambda: self._item_fact(gold.FACT_COLUMNS),
             "gold_orders_enriched": lambda: gold.gold_orders_enriched(
                 t("silver_orders"), t("silver_order_items"), t("silver_payments"),
                 t("silver_reviews"), t("silver_customers")),
             "gold_revenue_by_category_month": lambda: gold.gold_revenue_by_category_month(
-                t("gold_fact_order_items")),
+                self.item_lines("purchase_date", "category_english")),
             "gold_seller_performance": lambda: gold.gold_seller_performance(
-                t("gold_fact_order_items")),
+                self.item_lines("seller_state")),
         }
 
     def table(self, name: str) -> DataFrame:
@@ -58,6 +56,17 @@ class MarketModel:
             self._tables[name] = self._builders[name]()
         return self._tables[name]
 
+    def _item_fact(self, columns: Sequence[str]) -> DataFrame:
+        t = self.table
+        return gold.gold_fact_order_items(t("silver_order_items"), t("silver_orders"), t("silver_products"),
+                                          t("silver_customers"), t("silver_sellers"), columns)
+
+    def item_lines(self, *attached: str) -> DataFrame:
+        """The item fact with only the named attached columns, so that no other table is joined."""
+        columns = [*gold.LINE_COLUMNS, *attached]
+        stored = self._tables.get("gold_fact_order_items")
+        return stored.select(*columns) if stored is not None else self._item_fact(columns)
+
     def bind(self, name: str, df: DataFrame) -> None:
         self._tables[name] = df
 

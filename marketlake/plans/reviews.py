@@ -13,25 +13,14 @@ from marketlake.plans.sqltext import with_views
 def review_word_counts(reviews: DataFrame) -> DataFrame:
     """Word frequencies in review comments: all occurrences, and reviews using each word.
 
-    Identical messages are counted once with their multiplicity (a message
-    repeated across many rows is split into words only once), each distinct
-    message yields one row per distinct word with its count in the message,
-    and the per-word totals weight both by the multiplicity. All steps combine
-    on the map side, so very common words or messages never pile up in one
-    task.
+    Each comment's words are sorted so that the first of equal ones can be
+    marked; only words and partial counts are shuffled.
     """
-    msg = F.col("review_comment_message")
-    distinct_msgs = reviews.where(msg.isNotNull()).groupBy(msg.alias("_msg")).agg(
-        F.count(F.lit(1)).alias("_m"))
-    tokens = distinct_msgs.select("_m", words("_msg").alias("_w"))
-    per_msg = tokens.select(
-        "_m", F.explode(F.transform(
-            F.array_distinct("_w"),
-            lambda x: F.struct(x.alias("word"),
-                               F.size(F.filter("_w", lambda y: y == x)).alias("n")))).alias("_p"))
-    return per_msg.groupBy(F.col("_p.word").alias("word")).agg(
-        F.sum(F.col("_p.n") * F.col("_m")).alias("occurrences"),
-        F.sum("_m").alias("reviews"))
+    sorted_words = reviews.select(F.array_sort(words("review_comment_message")).alias("_w"))
+    marked = F.transform("_w", lambda word, i: F.struct(
+        word.alias("word"), ((i == 0) | (word != F.get("_w", i - 1))).cast("long").alias("first")))
+    return (sorted_words.select(F.explode(marked).alias("_p")).groupBy(F.col("_p.word").alias("word"))
+                        .agg(F.count(F.lit(1)).alias("occurrences"), F.sum("_p.first").alias("reviews")))
 
 
 def review_comment_stats(reviews: DataFrame) -> DataFrame:

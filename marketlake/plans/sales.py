@@ -225,6 +225,27 @@ def purchase_date_bounds(orders: DataFrame) -> DataFrame:
     return date_bounds(orders, "purchase_date")
 
 
+def category_price_bands(fact: DataFrame) -> DataFrame:
+    """Per category: price quartiles, and each quartile band's share of revenue.
+
+    Lines are first counted per category and price, so the running counts
+    read distinct prices and not lines. Equal prices share a band.
+    """
+    prices = fact.where(F.col("price").isNotNull()).groupBy("category_english", "price").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(money_units("price")).alias("units"))
+    category = Window.partitionBy("category_english")
+    ranked = prices.withColumns({"upto": F.sum("n").over(category.orderBy("price")),
+                                 "total": F.sum("n").over(category)})
+    names = ["price_q1", "price_median", "price_q3"]
+    ranked = ranked.withColumns({name: F.min(F.when(4 * F.col("upto") >= k * F.col("total"), F.col("price")))
+                                 .over(category) for k, name in enumerate(names, 1)})
+    band = sum(((F.col("price") > F.col(name)).cast("int") for name in names), F.lit(1))
+    share = [(F.sum(F.when(F.col("band") == k, F.col("units")).otherwise(0))
+              / F.nullif(F.sum("units"), F.lit(0))).alias(f"share_{k}") for k in range(1, 5)]
+    return ranked.withColumn("band", band).groupBy("category_english").agg(
+        F.sum("n").alias("items"), *[F.first(name).alias(name) for name in names], *share)
+
+
 # Reference SQL (DuckDB over the raw tables as views).
 
 FREIGHT_SHARE_BY_CATEGORY_SQL = with_views("""
@@ -378,3 +399,16 @@ FROM grid g LEFT JOIN c ON g.weekday = c.weekday AND g.hour = c.hour
 PURCHASE_DATE_BOUNDS_SQL = with_views("""
 SELECT min(purchase_date) AS dmin, max(purchase_date) AS dmax FROM silver_orders
 """, silver_orders=SILVER_VIEWS["silver_orders"])
+
+CATEGORY_PRICE_BANDS_SQL = with_views("""
+WITH f AS (SELECT category_english, price FROM gold_fact_order_items WHERE price IS NOT NULL),
+q AS (SELECT category_english, count(*) AS items, quantile_disc(price, 0.25) AS q1,
+             quantile_disc(price, 0.5) AS q2, quantile_disc(price, 0.75) AS q3, nullif(sum(price), 0) AS s
+      FROM f GROUP BY 1)
+SELECT q.category_english, any_value(items) AS items, any_value(q1) AS price_q1, any_value(q2) AS price_median,
+       any_value(q3) AS price_q3, sum(CASE WHEN price <= q1 THEN price ELSE 0 END) / any_value(s) AS share_1,
+       sum(CASE WHEN price > q1 AND price <= q2 THEN price ELSE 0 END) / any_value(s) AS share_2,
+       sum(CASE WHEN price > q2 AND price <= q3 THEN price ELSE 0 END) / any_value(s) AS share_3,
+       sum(CASE WHEN price > q3 THEN price ELSE 0 END) / any_value(s) AS share_4
+FROM q JOIN f ON q.category_english IS NOT DISTINCT FROM f.category_english GROUP BY 1
+""", **FACT_VIEWS)

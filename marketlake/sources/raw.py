@@ -52,6 +52,13 @@ def source_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_file(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a raw extract as CSV if its name ends in ``.csv``, else as Parquet."""
+    if path.lower().endswith(".csv"):
+        return read_csv(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_source(spark: SparkSession, base_dir: str, name: str,
                 schema: StructType | None = None) -> DataFrame:
     """Read raw source ``name`` with its declared schema."""

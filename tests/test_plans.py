@@ -40,6 +40,17 @@ def test_scans_read_only_needed_columns(spark, small):
         assert unused not in read
 
 
+@pytest.mark.parametrize("name", ["top_categories", "revenue_by_category_month"])
+def test_category_reports_never_read_sellers_and_are_planned_lazily(spark, small, name):
+    spark.sparkContext.setJobGroup(f"planning-{name}", "planning only")
+    try:
+        plan = _plan(getattr(model, name)(spark, small))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(f"planning-{name}")
+    finally:
+        spark.sparkContext.setJobGroup("tests", "tests")
+    assert "products.parquet" in plan and "sellers.parquet" not in plan
+
+
 def test_hot_seller_keeps_every_line(spark, small):
     """One seller takes a third of all lines; joins split it, totals stay exact."""
     spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
@@ -77,7 +88,7 @@ def test_salted_lookup_equals_plain_join(spark):
     dim = spark.createDataFrame([(f"s{i}", f"st{i % 5}") for i in range(40)] + [("hot", "HOT")],
                                 "seller_id string, seller_state string")
     hot = hot_keys(fact, "seller_id", min_share=0.05)
-    assert hot == ["hot"]
+    assert spark.range(1).select(hot).first()[0] == ["hot"]
     got = salted_lookup(fact, dim, "seller_id", ["seller_state"], hot, salt_by=["line"], salts=8)
     plain = fact.join(dim, "seller_id", "left")
     assert sorted(map(tuple, got.select("line", "seller_id", "seller_state").collect()), key=repr) == \
