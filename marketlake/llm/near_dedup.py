@@ -7,10 +7,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.columns import unused_name
+from marketlake.llm.columns import in_batches
 from marketlake.llm.hashing import WordHasher, scramble, text_groups
 from marketlake.operators.graph import connected_components
 from marketlake.session import materialize
@@ -22,8 +22,9 @@ MULTIPLIERS = np.random.default_rng(8).integers(0, 1 << 63, COORDINATES, dtype=n
 #: How far the share of equal minwise values may fall below a similarity: four standard errors at 0.8.
 MARGIN = 0.14
 
-SET_SCHEMA = "doc_id long, n_shingles long, digest binary, minwise binary"
+SET_SCHEMA = "doc_id long, n_shingles long, digest binary, minwise binary, sketch binary"
 NODE_SCHEMA = "node long, doc_id long, n_shingles long"
+PAIR_SCHEMA = "a long, b long, agreement double"
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -54,7 +55,10 @@ def minwise(values: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: how many distinct shingles it has, a digest of the set, and its minwise values."""
+    """Per document: how many distinct shingles it has, a digest of the set, and its minwise values.
+
+    The sketch holds a byte of each minwise value, enough to estimate similarities.
+    """
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
@@ -62,6 +66,7 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
             rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), minwise(s).tobytes())
                     for s in shingle_sets(frame["text"], size, hasher)]
             out = pd.DataFrame(rows, columns=["n_shingles", "digest", "minwise"])
+            out["sketch"] = [values[::4] for values in out["minwise"]]
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out
 
@@ -87,18 +92,13 @@ def branch(nodes: np.ndarray, values: np.ndarray, similarity: float) -> tuple[np
 
 
 def descend(members: DataFrame, levels: int, trees: int, similarity: float) -> DataFrame:
-    """Branch members ``levels`` times, from the roots of ``trees`` trees or from a column ``node``."""
+    """The nodes that members reach in ``trees`` trees after branching ``levels`` times."""
 
     def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if not len(frame):
-                continue
+        for frame in in_batches(frames, 1000):
             values = np.frombuffer(b"".join(frame["minwise"]), dtype="<u4").reshape(-1, COORDINATES)
-            if "node" in frame:
-                owner, nodes = np.arange(len(frame)), frame["node"].to_numpy().view(np.uint64)
-            else:
-                owner = np.repeat(np.arange(len(frame)), trees)
-                nodes = scramble(np.tile(np.arange(1, trees + 1, dtype=np.uint64), len(frame)))
+            owner = np.repeat(np.arange(len(frame)), trees)
+            nodes = scramble(np.tile(np.arange(1, trees + 1, dtype=np.uint64), len(frame)))
             for _ in range(levels):
                 nodes, rows = branch(nodes, values[owner], similarity)
                 owner = owner[rows]
@@ -108,102 +108,62 @@ def descend(members: DataFrame, levels: int, trees: int, similarity: float) -> D
     return members.mapInPandas(walk, NODE_SCHEMA)
 
 
-def agreement(a: Column, b: Column) -> Column:
-    """Share of equal minwise values, an estimate of the similarity of two sets."""
-
-    @F.pandas_udf("double")
-    def share(x: pd.Series, y: pd.Series) -> pd.Series:
-        if not len(x):
-            return pd.Series([], dtype=float)
-        left, right = (np.frombuffer(b"".join(s), dtype="<u4").reshape(-1, COORDINATES) for s in (x, y))
-        return pd.Series((left == right).mean(axis=1))
-
-    return share(a, b)
-
-
-def compare_with_pivots(crowd: DataFrame, similarity: float) -> DataFrame:
-    """Whether each member of a node is settled, and the pivots to which it may be linked.
-
-    A member is settled if it is a pivot, much like one, or similar to two.
-    For a member that is much like a pivot only the likeliest one is returned,
-    as the others lead to the same component.
+def whole_units(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Frames sorted by ``unit``, cut anew so that no unit is in two of them."""
+    held = []
+    for frame in frames:
+        if not len(frame):
+            continue
+        units = frame["unit"].to_numpy()
+        if held and units[0] != held[-1]["unit"].iat[-1]:
+            yield pd.concat(held)
+            held = []
+        cut = int(np.argmax(units == units[-1]))
+        if cut:
+            yield pd.concat([*held, frame.iloc[:cut]])
+            held = []
+        held.append(frame.iloc[cut:])
+    if held:
+        yield pd.concat(held)
+
+
+def compared(units: DataFrame, similarity: float, nearest: bool) -> DataFrame:
+    """Pairs within a unit and in different components that may be similar by their sketches.
+
+    With ``nearest``, only each member's likeliest partner among those with a
+    smaller id and among those with a larger one.
     """
-    enough = similarity + (1 - similarity) / 4
+    least = similarity - MARGIN
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            if not len(frame):
-                continue
-            count = frame["pivots"].map(len).to_numpy()
-            begins, owner = np.cumsum(count) - count, np.repeat(np.arange(len(frame)), count)
-            pivots = [p for row in frame["pivots"] for p in row]
-            ids = np.array([p["pivot"] for p in pivots], dtype=np.int64)
-            theirs = np.frombuffer(b"".join(p["minwise"] for p in pivots), dtype="<u4").reshape(-1, COORDINATES)
-            own = np.frombuffer(b"".join(frame["minwise"]), dtype="<u4").reshape(-1, COORDINATES)
-            like = (own[owner] == theirs).mean(axis=1)
-            itself = ids == frame["doc_id"].to_numpy()[owner]
-            like[itself] = 0
-            best, pivot = np.maximum.reduceat(like, begins), np.logical_or.reduceat(itself, begins)
-            close = (best >= enough) & ~pivot
-            settled = pivot | close | (np.add.reduceat((like >= similarity).astype(int), begins) >= 2)
-            wanted = (like >= similarity - MARGIN) & ((like == best[owner]) | ~close[owner])
-            partners = [ids[start:start + n][wanted[start:start + n]] for start, n in zip(begins, count)]
-            yield frame[["node", "doc_id", "n_shingles"]].assign(settled=settled, partners=partners)
-
-    return crowd.mapInPandas(compare, f"{NODE_SCHEMA}, settled boolean, partners array<long>")
-
-
-def candidate_pairs(sets: DataFrame, similarity: float, trees: int, depth: int, small: int,
-                    pivots: int = 8) -> DataFrame:
-    """Pairs of different sets that meet in a node of some tree and may be similar.
-
-    In each node all members are first compared with one of them, picked at
-    random, or with up to ``pivots`` in nodes of more than ``small`` members.
-    Those much like one are settled: they are connected through it, so a huge
-    group of near copies costs a few comparisons per member and node. Where at
-    most ``small`` others are left they are compared exhaustively; elsewhere
-    they branch on. A pair that this separates in one node still meets in
-    others, which pick other members.
-    """
-    pairs, nodes = [], descend(sets, depth, trees, similarity)
-    values = sets.select("doc_id", "minwise")
-    picked = F.array_distinct(F.array(*[F.min_by("doc_id", F.xxhash64("node", "doc_id", F.lit(turn)))
-                                        for turn in range(pivots)]))
-    while True:
-        nodes = materialize(nodes, "path-nodes")
-        shared = materialize(
-            nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size"), picked.alias("pivots")).where("size > 1")
-                 .select("node", F.when(F.col("size") > small, F.col("pivots"))
-                                  .otherwise(F.slice("pivots", 1, 1)).alias("pivots")), "path-pivots")
-        described = (shared.select("node", F.explode("pivots").alias("pivot")).join(values.toDF("pivot", "minwise"), "pivot")
-                           .groupBy("node").agg(F.collect_list(F.struct("pivot", "minwise")).alias("pivots")))
-        crowd = (nodes.join(shared.select("node"), "node", "left_semi").join(values, "doc_id")
-                      .join(described, "node"))
-        crowd = materialize(compare_with_pivots(crowd, similarity), "path-crowds")
-        pairs.append(crowd.select("doc_id", F.explode("partners").alias("pivot"))
-                          .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")))
-        rest = crowd.where("NOT settled").select("node", "doc_id", "n_shingles")
-        sizes = rest.groupBy("node").agg(F.count(F.lit(1)).alias("size"))
-        rest = rest.join(sizes.where("size > 1"), "node")
-        members = F.sort_array(F.collect_list(F.struct("doc_id", "n_shingles")))
-        met = (rest.where(F.col("size") <= small).groupBy("node").agg(members.alias("m"))
-                   .select("m", F.posexplode("m").alias("i", "x"))
-                   .select("x", F.explode(F.slice("m", F.col("i") + 2, small)).alias("y")))
-        pairs.append(met.where(100 * F.least("x.n_shingles", "y.n_shingles")
-                               >= 100 * similarity * F.greatest("x.n_shingles", "y.n_shingles"))
-                        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
-        large = rest.where(F.col("size") > small)
-        if large.isEmpty():
-            return union(pairs).distinct()
-        nodes = descend(large.select("node", "doc_id", "n_shingles").join(values, "doc_id"),
-                        3, trees, similarity)
-
-
-def union(tables: list[DataFrame]) -> DataFrame:
-    out = tables[0]
-    for more in tables[1:]:
-        out = out.unionByName(more)
-    return out
+        for frame in whole_units(frames):
+            unit, ids, size, component = (frame[c].to_numpy() for c in ("unit", "doc_id", "n_shingles", "component"))
+            sketches = np.frombuffer(b"".join(frame["sketch"]), dtype=np.uint8).reshape(-1, COORDINATES)
+            best, partner = np.zeros((2, len(frame))), np.zeros((2, len(frame)), dtype=np.int64)
+            rows, step = np.arange(len(frame)), 0
+            while len(rows):
+                step += 1
+                rows = rows[rows + step < len(frame)]
+                rows = rows[unit[rows] == unit[rows + step]]
+                left = rows[component[rows] != component[rows + step]]
+                left = left[np.minimum(size[left], size[left + step])
+                            >= similarity * np.maximum(size[left], size[left + step]) - 1e-6]
+                like = (sketches[left] == sketches[left + step]).mean(axis=1)
+                left, like = left[like >= least], like[like >= least]
+                if not nearest:
+                    if len(left):
+                        yield pd.DataFrame({"a": ids[left], "b": ids[left + step], "agreement": like})
+                    continue
+                for side, own, other in ((0, left + step, left), (1, left, left + step)):
+                    better = like > best[side, own]
+                    best[side, own[better]], partner[side, own[better]] = like[better], ids[other[better]]
+            if nearest:
+                for side, (a, b) in enumerate(((partner[0], ids), (ids, partner[1]))):
+                    some = best[side] > 0
+                    yield pd.DataFrame({"a": a[some], "b": b[some], "agreement": best[side][some]})
+
+    return (units.select("unit", "doc_id", "n_shingles", "component", "sketch")
+                 .repartition("unit").sortWithinPartitions("unit", "doc_id").mapInPandas(compare, PAIR_SCHEMA))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -214,21 +174,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
                  .select("a", "b"))
 
 
-def linked_sets(docs: DataFrame, pairs: DataFrame, classes: DataFrame, size: int,
-                similarity: float) -> DataFrame:
-    """Components (node, component) of the sets that the confirmed pairs link.
-
-    Pairs whose minwise values rule out the similarity are dropped. Each set
-    is then confirmed against its likeliest partner only. Of the other pairs,
-    those whose sets are connected by then can't add anything; the rest are
-    confirmed too.
-    """
-    values = classes.select("doc_id", "minwise")
-    pairs = materialize(
-        pairs.join(values.toDF("a", "va"), "a").join(values.toDF("b", "vb"), "b")
-             .select("a", "b", agreement(F.col("va"), F.col("vb")).alias("like"))
-             .where(F.col("like") >= similarity - MARGIN), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def expanded(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The full sets of shingles of the wanted documents."""
 
     def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
@@ -237,20 +184,72 @@ def linked_sets(docs: DataFrame, pairs: DataFrame, classes: DataFrame, size: int
             found = [np.unique(s.astype(np.uint32)).view(np.int32) for s in shingle_sets(frame["text"], size, hasher)]
             yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "shingles": pd.Series(found, dtype=object)})
 
-    sets = materialize(docs.join(wanted, "doc_id").select("doc_id", "text")
-                           .mapInPandas(expand, "doc_id long, shingles array<int>"), "near-sets")
-    nearest = pairs.groupBy("b").agg(F.max_by("a", F.struct("like", -F.col("a"))).alias("a")).select("a", "b")
-    links = materialize(confirmed(nearest, sets, similarity), "near-links")
-    found = connected_components(links, "a", "b")
-    rest = (pairs.join(found.toDF("a", "ca"), "a", "left").join(found.toDF("b", "cb"), "b", "left")
-                 .where(F.col("ca").isNull() | F.col("cb").isNull() | (F.col("ca") != F.col("cb")))
-                 .select("a", "b").join(nearest, ["a", "b"], "left_anti"))
-    more = materialize(confirmed(rest, sets, similarity), "near-links")
-    return found if more.isEmpty() else connected_components(links.unionByName(more), "a", "b")
+    return docs.join(wanted, "doc_id").select("doc_id", "text").mapInPandas(expand, "doc_id long, shingles array<int>")
+
+
+def across_components(members: DataFrame, small: int) -> tuple[DataFrame, DataFrame]:
+    """Units in which members of different components meet, and the members of nodes too mixed for that.
+
+    All members of a node outside its largest component meet each other and
+    every member of that component, which is dealt over as many units as it
+    needs. Where more than ``small`` are outside, the node is too mixed.
+    """
+    counts = members.groupBy("node", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (counts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size"))
+                   .where(F.col("size") > F.col("main.n")))
+    members = materialize(members.join(mixed, "node"), "path-mixed")
+    crowded = F.col("size") - F.col("main.n") > small
+    blocks = F.ceil(F.col("main.n") / small).cast("int")
+    block = F.when(F.col("component") == F.col("main.component"),
+                   F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
+    units = (members.where(~crowded).withColumn("block", F.explode(block))
+                    .withColumn("unit", F.xxhash64("node", "block")))
+    return units, members.where(crowded).select("doc_id").distinct()
+
+
+def linked_sets(docs: DataFrame, classes: DataFrame, size: int, similarity: float, trees: int, depth: int,
+                small: int) -> DataFrame:
+    """Components (node, component) of the sets that are linked by their similarity.
+
+    Sets meet in the nodes of trees. First each is linked to its likeliest
+    partner, which joins most of a group of near copies at the cost of one
+    link per member. Then all pairs that meet and are not connected by then
+    are compared, so a link at the edge of a group counts like any other.
+    Members of nodes where too many components meet start again in deeper trees.
+    """
+    sketches, members = classes.select("doc_id", "sketch"), classes
+    sets = links = None
+    while True:
+        nodes = materialize(descend(members, depth, trees, similarity), "path-nodes")
+        sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n_members")).where("n_members > 1")
+        shared = materialize(nodes.join(sizes, "node"), "path-shared")
+        block = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("n_members") / small))
+        near = materialize(compared(shared.withColumn("unit", F.xxhash64("node", block))
+                                          .withColumn("component", F.col("doc_id")).join(sketches, "doc_id"),
+                                    similarity, nearest=True), "near-pairs")
+        # A set without a possible partner in a node compared as a whole has none there.
+        wanted = materialize(near.select(F.explode(F.array("a", "b")).alias("doc_id"))
+                                 .union(shared.where(F.col("n_members") > small).select("doc_id")).distinct(),
+                             "near-wanted")
+        if sets is None:
+            sets = materialize(expanded(docs, wanted, size), "near-sets")
+        nearest = near.groupBy("b").agg(F.max_by("a", F.struct("agreement", -F.col("a"))).alias("a"))
+        found = confirmed(nearest.select("a", "b"), sets, similarity)
+        links = materialize(found if links is None else links.unionByName(found), "near-links")
+        component = connected_components(links, "a", "b").toDF("doc_id", "component")
+        units, crowded = across_components(
+            shared.join(wanted, "doc_id").join(component, "doc_id", "left")
+                  .select("node", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")), small)
+        others = compared(units.join(sketches, "doc_id"), similarity, nearest=False).select("a", "b").distinct()
+        links = materialize(links.unionByName(confirmed(others, sets, similarity)), "near-links")
+        crowded = materialize(crowded, "near-crowded")
+        if crowded.isEmpty():
+            return connected_components(links, "a", "b")
+        members, depth = classes.join(crowded, "doc_id"), depth + 3
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, trees: int = 14,
-                    depth: int = 4, small: int = 32, text_col: str = "text",
+                    depth: int = 4, small: int = 1000, text_col: str = "text",
                     id_col: str = "doc_id") -> DataFrame:
     """Components of documents linked by the Jaccard similarity of their word shingles.
 
@@ -271,8 +270,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     filled = described.where("n_shingles > 0")
     same = materialize(filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "near-classes")
     classes = materialize(filled.join(same.select("doc_id"), "doc_id"), "near-classes")
-    linked = linked_sets(docs, candidate_pairs(classes, similarity, trees, depth, small), classes,
-                         shingle_words, similarity)
+    linked = linked_sets(docs, classes, shingle_words, similarity, trees, depth, small)
     component = materialize(same.join(linked.toDF("doc_id", "component"), "doc_id", "left")
                                 .select("digest", F.coalesce("component", "doc_id").alias("component")),
                             "near-components")

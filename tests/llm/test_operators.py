@@ -81,16 +81,8 @@ def test_exact_copies_of_a_hot_text(spark):
     assert kept.count() == len(groups) and {r["kept"] for r in kept.collect()} == {"own"}
 
 
-def test_near_duplicates_equal_brute_force(spark, sample):
-    rng = random.Random(3)
-    words = [f"w{i}" for i in range(400)]
-    base, texts = [rng.choice(words) for _ in range(60)], list(ODD)
-    for _ in range(80):
-        copy = list(base)
-        for _ in range(rng.randint(0, 6)):
-            copy[rng.randrange(60)] = rng.choice(words)
-        texts.append(" ".join(copy))
-    docs = table(spark, texts + [r["text"] for r in sample.select("text").collect()])
+def components_by_brute_force(docs):
+    """Sets of word pairs, and the smallest id of each document's component."""
     sets, parent = {}, {}
     for doc_id, text in docs.select("doc_id", "text").collect():
         w = (text or "").encode().lower().split()
@@ -108,9 +100,46 @@ def test_near_duplicates_equal_brute_force(spark, sample):
             if common and 100 * common >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
+    return sets, {i: root(i) for i in parent}
+
+
+def test_near_duplicates_equal_brute_force(spark, sample):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    base, texts = [rng.choice(words) for _ in range(60)], list(ODD)
+    for _ in range(80):
+        copy = list(base)
+        for _ in range(rng.randint(0, 6)):
+            copy[rng.randrange(60)] = rng.choice(words)
+        texts.append(" ".join(copy))
+    docs = table(spark, texts + [r["text"] for r in sample.select("text").collect()])
+    sets, root = components_by_brute_force(docs)
     for r in near_dedup.near_duplicates(docs, shingle_words=2).collect():
         assert r["n_shingles"] == len(sets[r["doc_id"]])
-        assert r["component_id"] == root(r["doc_id"]) and r["kept"] == (root(r["doc_id"]) == r["doc_id"])
+        assert r["component_id"] == root[r["doc_id"]] and r["kept"] == (root[r["doc_id"]] == r["doc_id"])
+
+
+@pytest.mark.parametrize("small", [1000, 40])
+def test_links_to_one_member_of_a_large_group(spark, small):
+    rng, texts = random.Random(4), []
+    base = [f"w{i}" for i in range(200)]
+    for i in range(400):
+        copy = list(base)
+        copy[rng.randrange(200)] = f"own{i}"
+        texts.append(" ".join(copy))
+    # Each edge differs from one member in 11 places (similarity 0.801) and from the others in 13 (0.769).
+    for i in range(30):
+        shared, *places = rng.sample(range(2, 198, 4), 12)
+        member, edge = list(base), list(base)
+        member[shared] = edge[shared] = f"both{i}"
+        for p in places:
+            edge[p] = f"edge{i}-{p}"
+        texts += [" ".join(member), " ".join(edge)]
+    docs = table(spark, texts)
+    _, root = components_by_brute_force(docs)
+    assert len(set(root.values())) == 1
+    got = near_dedup.near_duplicates(docs, shingle_words=2, small=small).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == root
 
 
 def test_encoder_and_decoder_equal_the_tokenizer(spark, sample):
