@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,6 +92,24 @@ def branch(nodes: np.ndarray, values: np.ndarray, similarity: float) -> tuple[np
     return np.concatenate(children), np.concatenate([rows, again])
 
 
+def trees_needed(levels: int, similarity: float, miss: float) -> int:
+    """How many trees let a pair of the given similarity meet after ``levels``, but for a chance of ``miss``.
+
+    All trees share the minwise values, so the chance is taken over how many of them are equal.
+    """
+    equal = np.arange(COORDINATES + 1)
+    chance = np.array([math.comb(COORDINATES, k) * similarity ** k * (1 - similarity) ** (COORDINATES - k)
+                       for k in equal.tolist()])
+    apart = np.zeros(COORDINATES + 1)
+    for _ in range(levels):
+        together = equal / COORDINATES * (1 - apart)
+        apart = (1 - together) * (1 - (1 / similarity - 1) * together)
+    trees = 1
+    while chance @ apart ** trees > miss:
+        trees += 1
+    return trees
+
+
 def descend(members: DataFrame, levels: int, trees: int, similarity: float) -> DataFrame:
     """The nodes that members reach in ``trees`` trees after branching ``levels`` times."""
 
@@ -207,7 +226,7 @@ def across_components(members: DataFrame, small: int) -> tuple[DataFrame, DataFr
     return units, members.where(crowded).select("doc_id").distinct()
 
 
-def linked_sets(docs: DataFrame, classes: DataFrame, size: int, similarity: float, trees: int, depth: int,
+def linked_sets(docs: DataFrame, classes: DataFrame, size: int, similarity: float, miss: float, depth: int,
                 small: int) -> DataFrame:
     """Components (node, component) of the sets that are linked by their similarity.
 
@@ -215,12 +234,13 @@ def linked_sets(docs: DataFrame, classes: DataFrame, size: int, similarity: floa
     partner, which joins most of a group of near copies at the cost of one
     link per member. Then all pairs that meet and are not connected by then
     are compared, so a link at the edge of a group counts like any other.
-    Members of nodes where too many components meet start again in deeper trees.
+    Members of nodes where too many components meet start again in deeper
+    trees, and in as many more as that depth needs.
     """
     sketches, members = classes.select("doc_id", "sketch"), classes
     sets = links = None
     while True:
-        nodes = materialize(descend(members, depth, trees, similarity), "path-nodes")
+        nodes = materialize(descend(members, depth, trees_needed(depth, similarity, miss), similarity), "path-nodes")
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n_members")).where("n_members > 1")
         shared = materialize(nodes.join(sizes, "node"), "path-shared")
         block = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("n_members") / small))
@@ -248,7 +268,7 @@ def linked_sets(docs: DataFrame, classes: DataFrame, size: int, similarity: floa
         members, depth = classes.join(crowded, "doc_id"), depth + 3
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, trees: int = 14,
+def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, miss: float = 5e-5,
                     depth: int = 4, small: int = 1000, text_col: str = "text",
                     id_col: str = "doc_id") -> DataFrame:
     """Components of documents linked by the Jaccard similarity of their word shingles.
@@ -256,9 +276,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     Words are runs of characters other than ASCII blanks, with A-Z in lower
     case; a text shorter than a shingle is one shingle. Documents with equal
     sets are reduced to one before the join, which branches them by minwise
-    values in ``trees`` independent trees, and every link is confirmed on the
-    full sets. With the defaults a pair right at the threshold meets in some
-    tree with a probability above 0.999.
+    values in independent trees, and every link is confirmed on the full sets.
+    A pair right at the threshold meets in no tree with a probability of at
+    most ``miss``, at any depth that crowded nodes require.
 
     Returns one row per document: the number of distinct shingles, the
     smallest document id of its component, and ``kept`` for the document with
@@ -270,7 +290,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     filled = described.where("n_shingles > 0")
     same = materialize(filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "near-classes")
     classes = materialize(filled.join(same.select("doc_id"), "doc_id"), "near-classes")
-    linked = linked_sets(docs, classes, shingle_words, similarity, trees, depth, small)
+    linked = linked_sets(docs, classes, shingle_words, similarity, miss, depth, small)
     component = materialize(same.join(linked.toDF("doc_id", "component"), "doc_id", "left")
                                 .select("digest", F.coalesce("component", "doc_id").alias("component")),
                             "near-components")

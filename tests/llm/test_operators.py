@@ -142,6 +142,23 @@ def test_links_to_one_member_of_a_large_group(spark, small):
     assert {r["doc_id"]: r["component_id"] for r in got} == root
 
 
+@pytest.mark.parametrize("levels", [4, 10, 19])
+def test_pairs_at_the_threshold_meet_at_every_depth(levels):
+    rng, pairs, miss = np.random.default_rng(6), 1000, 0.01
+    trees, apart = near_dedup.trees_needed(levels, 0.8, miss), 0
+    for _ in range(pairs):
+        values = rng.integers(0, 1 << 32, (2, near_dedup.COORDINATES))
+        values[1] = np.where(rng.random(near_dedup.COORDINATES) < 0.8, values[0], values[1])
+        reached = []
+        for own in values:
+            nodes = near_dedup.scramble(np.arange(1, trees + 1, dtype=np.uint64))
+            for _ in range(levels):
+                nodes, _ = near_dedup.branch(nodes, np.tile(own, (len(nodes), 1)), 0.8)
+            reached.append(nodes)
+        apart += not np.intersect1d(*reached).size
+    assert apart <= 2 * miss * pairs
+
+
 def test_encoder_and_decoder_equal_the_tokenizer(spark, sample):
     rng = random.Random(1)
     odd = ["".join(rng.choice("aabeé ΣİI'sß1\n\x1c!?<|中ñ") for _ in range(40)) for _ in range(300)]
