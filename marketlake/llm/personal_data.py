@@ -28,10 +28,12 @@ KINDS = (
 )
 CONTEXT = "context"
 
-#: What an unseen identifier may look like: at least seven digits, perhaps in groups.
-IDENTIFIER = r"(?<![A-Za-z0-9.-])[0-9](?:[().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"
+#: What an unseen identifier may look like, whatever its context: a long number, or short groups with blanks.
+IDENTIFIER = (r"(?<![A-Za-z0-9.-])(?:[0-9](?:[().-]{0,2}[0-9]){6,}+"
+              r"|(?:\([0-9]{1,5}\)[\x20.-]?|[0-9]{1,4}[\x20.-])[0-9]{2,4}(?:[\x20.-][0-9]{2,4}){0,3})(?![A-Za-z0-9])")
+LEAST_DIGITS = 7
 
-#: Characters before a span in which its left neighbour is looked for.
+#: Characters before and after a span in which its neighbours are looked for.
 CONTEXT_CHARACTERS = 40
 
 
@@ -74,14 +76,23 @@ def left_word(text: Column, start: Column) -> Column:
     return F.lower(F.regexp_extract(F.substr(text, start - size + 1, size), r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1))
 
 
+def right_word(text: Column, end: Column) -> Column:
+    """The first word after a span, in lower case without punctuation; empty at the end of a text."""
+    return F.lower(F.regexp_extract(F.substr(text, end + 1, F.lit(CONTEXT_CHARACTERS)),
+                                    r"^[^\p{L}\p{N}]*([\p{L}\p{N}]+)", 1))
+
+
 def described(text: Column, spans: Column, order: int) -> Column:
-    """Spans with the place of their kind and their context: the left word and the value's format."""
+    """Spans with the place of their kind and their patterns: the word before and the word after.
+
+    Patterns say nothing of a value's format, so that trust passes from one format to another.
+    """
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(order).alias("kind"), s["end"].alias("end"),
         F.xxhash64(s["value"]).alias("instance"),
-        F.concat_ws(" ", left_word(text, s["start"]),
-                    F.regexp_replace(F.regexp_replace(s["value"], "[0-9]", "9"), r"[\p{L}]+", "a"))
-         .alias("pattern")))
+        F.filter(F.array(F.concat(left_word(text, s["start"]), F.lit(" _")),
+                         F.concat(F.lit("_ "), right_word(text, s["end"]))),
+                 lambda p: F.length(p) > 2).alias("patterns")))
 
 
 def entities(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
@@ -96,7 +107,9 @@ def entities(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
         return described(text, F.filter(found, lambda s: valid(kind.name, s["value"])), order).alias(kind.name)
 
     columns = [of_kind(kind, order) for order, kind in enumerate(KINDS)]
-    loose = described(text, F.when(text.rlike(IDENTIFIER), matches(text, IDENTIFIER)).otherwise(none), len(KINDS))
+    long = F.filter(F.when(text.rlike(IDENTIFIER), matches(text, IDENTIFIER)).otherwise(none),
+                    lambda s: F.length(digits(s["value"])) >= LEAST_DIGITS)
+    loose = described(text, long, len(KINDS))
     found = docs.select("doc_id", *columns, loose.alias("loose"))
     seeds = F.array_sort(F.concat(*[k.name for k in KINDS]))
     outside = lambda s: ~F.exists("seeds", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
@@ -105,7 +118,7 @@ def entities(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
 
 
 def trusted_patterns(found: DataFrame, rounds: int, least_confidence: float, least_instances: int) -> DataFrame:
-    """Patterns that mostly stand before personal data, scored on the graph of patterns and instances.
+    """Patterns that mostly stand beside personal data, scored on the graph of patterns and instances.
 
     Seeds have confidence 1. In each round a pattern's confidence is the mean
     over its distinct instances, counting one more that is none, and that of
@@ -114,7 +127,8 @@ def trusted_patterns(found: DataFrame, rounds: int, least_confidence: float, lea
     """
     graph = materialize(
         found.select(F.explode(F.concat("seeds", "unseen")).alias("s"))
-             .groupBy("s.pattern", "s.instance").agg(F.max(F.col("s.kind") < len(KINDS)).alias("seed")),
+             .select("s.instance", "s.kind", F.explode("s.patterns").alias("pattern"))
+             .groupBy("pattern", "instance").agg(F.max(F.col("kind") < len(KINDS)).alias("seed")),
         "pattern-graph")
     edges = graph.withColumn("confidence", F.col("seed").cast("double"))
     for turn in range(rounds):
@@ -154,8 +168,8 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_confidence: float
     found = materialize(entities(docs, text_col, id_col), "personal-data")
     trusted = materialize(trusted_patterns(found, rounds, least_confidence, least_instances), "trusted-patterns")
     added = (found.where(F.size("unseen") > 0).select("doc_id", F.explode("unseen").alias("s"))
-                  .withColumn("pattern", F.col("s.pattern")).join(trusted, "pattern")
-                  .groupBy("doc_id").agg(F.collect_list("s").alias("added")))
+                  .select("doc_id", "s", F.explode("s.patterns").alias("pattern")).join(trusted, "pattern")
+                  .groupBy("doc_id").agg(F.collect_set("s").alias("added")))
 
     def count(kind: Kind, order: int) -> Column:
         return F.size(F.filter("seeds", lambda s: s["kind"] == order)).cast("long").alias(f"n_{kind.name}")

@@ -224,6 +224,15 @@ def test_unseen_identifiers_are_found_by_context(spark):
     assert rows[7]["spans"] == "context:14:30" and rows[8]["spans"] == ""
 
 
+def test_national_numbers_are_found_where_international_ones_stand(spark):
+    # Made up for the test: telephone numbers reserved for fiction.
+    known = [f"please call +1 202 555 01{i} today" for i in range(10, 22)]
+    docs = table(spark, [*known, "please call 202-555-0143 today", "please call (202) 555-0144 now",
+                         "or call 202 555 0145", "they sold 202-555-0146 apples"])
+    rows = personal_data.find_personal_data(docs).orderBy("doc_id").collect()
+    assert [r["spans"] for r in rows[12:]] == ["context:12:24", "context:12:26", "context:8:20", ""]
+
+
 def test_line_filter_measures_and_labels(spark, small, sample, labels):
     run = " ".join(f"w{i}" for i in range(8))
     docs = table(spark, [f"{run} {run}\nx\nx\n\n", *ODD])
