@@ -17,6 +17,11 @@ BASE_PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: What may stand between the name of a GNU licence and the number of its version.
+GNU_VERSION = r"(?: as published by the free software foundation(?: inc)?)?(?: either)?(?: version| v)? ?"
+#: Other GNU licences end in the same words.
+GPL = r"(?<!affero )(?<!lesser )(?<!library )(?:gnu )?general public license"
+
 #: Licence label: a keyword that its texts contain, its names, and its machine-readable tag.
 #: Names and tags are regexes over lower-case words separated by single blanks.
 LICENSES = {
@@ -34,7 +39,7 @@ LICENSES = {
     "bsd-4": ("bsd", r"(?:original|4 clause|four clause) bsd", r"bsd 4 clause"),
     "bsl-1": ("boost", r"boost software license", r"bsl 1 0"),
     "busl-1": ("business", r"business source license", r"busl 1 1"),
-    "cc-by": ("by", r"(?:cc by(?! n| s)|creative commons attribution(?! n| s))(?: [1-4] \d)?", r"cc by [1-4] \d"),
+    "cc-by": ("by", r"cc by(?! n| s)(?: [1-4] \d)?", r"cc by [1-4] \d"),
     "cc-by-nc": ("nc", r"cc by nc(?! n| s)(?: [1-4] \d)?", r"cc by nc [1-4] \d"),
     "cc-by-nc-nd": ("nd", r"cc by nc nd(?: [1-4] \d)?", r"cc by nc nd [1-4] \d"),
     "cc-by-nc-sa": ("sa", r"cc by nc sa(?: [1-4] \d)?", r"cc by nc sa [1-4] \d"),
@@ -50,15 +55,16 @@ LICENSES = {
     "epl-2": ("eclipse", r"eclipse public license(?: version| v)? 2(?: 0)?", r"epl 2 0"),
     "eupl-1": ("european", r"european union public licen[cs]e", r"eupl 1 [0-2]"),
     "fdl-1": ("free", r"(?:gnu )?free documentation license", r"gfdl 1 [1-3]"),
-    "gpl": ("gnu", r"gnu general public license(?!(?: as published.{0,60})?,? version| v? ?[1-3])", r"gpl"),
-    "gpl-2": ("general", r"(?:gnu )?general public license(?: version| v)? ?2(?: 0)?", r"gpl 2 0"),
-    "gpl-3": ("general", r"(?:gnu )?general public license(?: version| v)? ?3(?: 0)?", r"gpl 3 0"),
+    "gpl": ("gnu", rf"gnu general public license(?!{GNU_VERSION}[1-3])", r"gpl"),
+    "gpl-1": ("general", rf"(?:{GPL}{GNU_VERSION}1(?: 0)?|version 1 of the gnu general public license)", r"gpl 1 0"),
+    "gpl-2": ("general", rf"(?:{GPL}{GNU_VERSION}2(?: 0)?|version 2 of the gnu general public license)", r"gpl 2 0"),
+    "gpl-3": ("general", rf"(?:{GPL}{GNU_VERSION}3(?: 0)?|version 3 of the gnu general public license)", r"gpl 3 0"),
     "hpnd": ("historical", r"historical permission notice and disclaimer", r"hpnd"),
     "ipl-1": ("ibm", r"ibm public license", r"ipl 1 0"),
     "isc": ("isc", r"isc license", r"isc"),
-    "lgpl": ("lesser", r"(?:gnu )?lesser general public license(?! version| v? ?[23])", r"lgpl"),
-    "lgpl-2": ("l", r"(?:gnu )?(?:lesser|library) general public license(?: version| v)? ?2(?: [01])?", r"lgpl 2 [01]"),
-    "lgpl-3": ("lesser", r"(?:gnu )?lesser general public license(?: version| v)? ?3(?: 0)?", r"lgpl 3 0"),
+    "lgpl": ("lesser", rf"(?:gnu )?lesser general public license(?!{GNU_VERSION}[23])", r"lgpl"),
+    "lgpl-2": ("l", rf"(?:gnu )?(?:lesser|library) general public license{GNU_VERSION}2(?: [01])?", r"lgpl 2 [01]"),
+    "lgpl-3": ("lesser", rf"(?:gnu )?lesser general public license{GNU_VERSION}3(?: 0)?", r"lgpl 3 0"),
     "lppl-1": ("latex", r"latex project public license", r"lppl 1 3c?"),
     "mit": ("mit", r"mit licen[cs]e", r"mit"),
     "mit-0": ("mit", r"mit no attribution", r"mit 0"),
@@ -89,6 +95,41 @@ LICENSES = {
     "zpl-2": ("zope", r"zope public license", r"zpl 2 [01]"),
 }
 
+CC_VERSION = r"(?: (?:version )?[1-4] \d)?"
+CC = r"creative commons attribution"
+NC, ND, SA = r" non ?commercial", r" no ?deriv(?:ative)?s?(?: works)?", r" share ?alike"
+BSD = r"redistribution and use in source and binary forms"
+ADVERTISING, ENDORSING = r".{0,2000} all advertising materials mentioning", r".{0,2000} to endorse or promote"
+
+#: Statements that need no frame: full names, addresses, and characteristic sentences of licence texts.
+#: Each has a label, a keyword that all its matches contain, and a regex.
+STATEMENTS = (
+    ("cc-by", "creative", rf"{CC}(?!{NC}|{ND}|{SA}){CC_VERSION}"),
+    ("cc-by-nc", "creative", rf"{CC}{NC}(?!{ND}|{SA}){CC_VERSION}"),
+    ("cc-by-nc-nd", "creative", rf"{CC}{NC}{ND}{CC_VERSION}"),
+    ("cc-by-nc-sa", "creative", rf"{CC}{NC}{SA}{CC_VERSION}"),
+    ("cc-by-nd", "creative", rf"{CC}{ND}{CC_VERSION}"),
+    ("cc-by-sa", "creative", rf"{CC}{SA}{CC_VERSION}"),
+    *((f"cc-{kind.replace(' ', '-')}", "creativecommons", rf"creativecommons org licenses {kind}(?! n[cd]| sa){CC_VERSION}")
+      for kind in ("by", "by nc", "by nc nd", "by nc sa", "by nd", "by sa")),
+    ("cc0", "publicdomain", r"creativecommons org publicdomain zero(?: 1 0)?"),
+    ("cc0", "zero", r"creative commons (?:cc )?zero(?: 1 0)?"),
+    ("mit", "hereby", r"permission is hereby granted free of charge(?! to any person or organization)"),
+    ("bsl-1", "hereby", r"permission is hereby granted free of charge to any person or organization"),
+    ("bsd-2", "redistribution", rf"{BSD}(?!{ADVERTISING}|{ENDORSING})"),
+    ("bsd-3", "redistribution", rf"{BSD}(?!{ADVERTISING})(?={ENDORSING})"),
+    ("bsd-4", "redistribution", rf"{BSD}(?={ADVERTISING})"),
+    ("isc", "fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"
+                   r" is hereby granted(?= provided)"),
+    ("0bsd", "fee", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"
+                    r" is hereby granted(?! provided)"),
+    ("zlib", "held", r"in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("public-domain", "domain", r"(?:dedicated|released|placed) into the public domain"),
+    ("wtfpl", "fuck", r"do what the fuck you want to public license"),
+)
+STATEMENT_CONFIDENCE = 0.9
+
 #: How a licence is stated, strongest first: a confidence, and what stands around its name or tag.
 FORMS = (
     (1.0, "{tag}", r"spdx license identifier {}(?: or later| only)?"),
@@ -101,7 +142,8 @@ FORMS = (
 )
 
 #: Words without which no rule can match; texts that lack them all are only counted.
-KEYWORDS = re.compile(rb"licen[cs]|cc0|wtfpl|cc +by|cddl|public +domain|creative +commons|bsd|no +attribution|permission +notice|mulan")
+KEYWORDS = re.compile(rb"licen[cs]|cc0|wtfpl|cc +by|cddl|public +domain|creative +commons|bsd|no +attribution|permission +notice|mulan"
+                      rb"|creativecommons|permission +is +hereby|permission +to +use|redistribution +and +use|in +no +event")
 
 #: ASCII letters in lower case, other ASCII characters but digits as blanks, the rest unchanged.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127
@@ -120,9 +162,10 @@ class Rule(NamedTuple):
 
 
 def signature_rules() -> list[Rule]:
-    """Every licence in every form, in order of priority."""
-    rules = []
-    for priority, (confidence, subject, frame) in enumerate(FORMS):
+    """The written-out statements, then every licence in every form, in order of priority."""
+    rules = [Rule(0, STATEMENT_CONFIDENCE, label, keyword.encode(), re.compile(rf"(?<!\S){pattern}(?!\S)".encode()))
+             for label, keyword, pattern in STATEMENTS]
+    for priority, (confidence, subject, frame) in enumerate(FORMS, 1):
         for label, (keyword, name, tag) in LICENSES.items():
             wanted = tag if subject == "{tag}" else name
             word = wanted if subject == "{tag}" else keyword

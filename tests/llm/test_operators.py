@@ -179,6 +179,53 @@ def test_license_labels(spark):
     assert all(r[2] == 0 and r[6] == "" for r in got[4:]) and len(got) == 4 + len(ODD)
 
 
+@pytest.mark.parametrize("text, label", [
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+     "version 3 of the License, or (at your option) any later version", "gpl-3"),
+    ("the GNU Lesser General Public License as published by the Free Software Foundation; version 2.1", "lgpl-2"),
+    ("GNU Affero General Public License version 3", "agpl-3"),
+    ("Creative Commons Attribution 4.0", "cc-by"),
+    ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+    ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0", "cc-by-nc-nd"),
+    ("https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification", "bsd-2"),
+    ("Redistribution and use in source and binary forms are permitted. Neither the name of the owner may be used "
+     "to endorse or promote products", "bsd-3"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense")])
+def test_license_notices_and_texts(text, label):
+    assert licenses.scan_text(text, licenses.RULES)["labels"] == label
+
+
+def shortest_matches(parsed):
+    """For each combination of alternatives, a text with everything optional left out."""
+    texts = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            more = [chr(value)]
+        elif kind == "IN":
+            more = [chr(value[0][1] if str(value[0][0]) == "LITERAL" else value[0][1][0])
+                    if str(value[0][0]) != "CATEGORY" else "0"]
+        elif kind == "BRANCH":
+            more = [t for part in value[1] for t in shortest_matches(part)]
+        elif kind == "SUBPATTERN":
+            more = shortest_matches(value[3])
+        elif kind == "MAX_REPEAT":
+            more = [t * value[0] for t in shortest_matches(value[2])]
+        else:
+            assert kind in ("ASSERT", "ASSERT_NOT")
+            more = [""]
+        texts = [t + m for t in texts for m in more]
+    return texts
+
+
+def test_keywords_are_part_of_every_alternative():
+    for rule in licenses.RULES:
+        for text in shortest_matches(re._parser.parse(rule.pattern.pattern.decode())):
+            assert rule.keyword.decode() in text and licenses.KEYWORDS.search(text.encode()), (rule.label, text)
+
+
 def test_credentials_and_their_learned_formats(spark):
     # Made up for the test: random strings in place of real credentials.
     rng = random.Random(5)
