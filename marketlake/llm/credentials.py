@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from marketlake.llm.columns import SPAN_FIELD, SPAN_LIST, bounded_sample, per_document, unused_name
+from marketlake.llm.columns import SPAN_FIELD, SPAN_LIST, per_document, unused_name
+from marketlake.session import materialize
 
 #: Kinds of spans in the order in which spans that begin together are listed.
 KINDS = ("assign", "access", "hex", "format")
@@ -157,24 +159,28 @@ def labelled_values(docs: DataFrame, text_col: str) -> DataFrame:
             spans = base_spans(text)
             found = [{"kind": KINDS[k], "value": ASSIGN.match(text, a, b)[2] if k == 0 else text[a:b]}
                      for a, k, b in spans]
-            words = re.findall(r"(?<!\S)[A-Za-z]{8,}(?:-[a-z]+)?(?!\S)", text[:2000])[:2] if found else []
+            words = set(re.findall(r"(?<!\S)[A-Za-z]{8,}(?:-[a-z]+)?(?!\S)", text)) if found else ()
+            words = heapq.nsmallest(2, words, key=lambda w: (zlib.crc32(w.encode(), len(text)), w))
             return [f for f in found if len(f["value"]) >= 12] + [{"kind": "word", "value": w} for w in words]
         return texts.map(lambda t: of(t or ""))
 
     return docs.select(F.explode(values(F.col(text_col))).alias("v")).select("v.*")
 
 
-def learn_formats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-                  training_documents: int = 20_000, examples: int = 2_000,
+def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = 2_000,
                   margin: float = 0.4) -> FormatModel:
-    """Learn credential formats from about ``training_documents`` documents.
+    """Learn credential formats from the labelled values of all documents.
 
-    At most ``examples`` distinct values of each kind reach the driver.
+    Of each kind about ``examples`` distinct values, picked by their hash,
+    reach the driver, or all when there are fewer.
     """
-    values = labelled_values(bounded_sample(docs, id_col, training_documents), text_col).distinct()
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
+    values = materialize(labelled_values(docs, text_col).distinct(), "labelled-values")
+    totals = {row["kind"]: row["count"] for row in values.groupBy("kind").count().collect()}
+    place, picked = F.pmod(F.xxhash64("value"), F.lit(1 << 30)), F.lit(False)
+    for kind, total in totals.items():
+        picked = picked | ((F.col("kind") == kind) & (place < int((1 << 30) * min(1, examples / total))))
     by_kind: dict[str, list[str]] = defaultdict(list)
-    for row in values.withColumn("n", F.row_number().over(order)).where(F.col("n") <= examples).collect():
+    for row in values.where(picked).orderBy("kind", F.xxhash64("value"), "value").collect():
         by_kind[row["kind"]].append(row["value"])
     ordinary = by_kind.pop("word", [])
     return FormatModel({k: v for k, v in by_kind.items() if len(v) >= 5}, ordinary, margin)
@@ -208,7 +214,7 @@ def find_credentials(docs: DataFrame, model: FormatModel | None = None, text_col
     learned from ``docs`` if not given. Every input row gives one output row;
     a NULL or empty text has no spans.
     """
-    model = model or learn_formats(docs, text_col, id_col)
+    model = model or learn_formats(docs, text_col)
     return per_document(docs, text_col, id_col, SCHEMA, lambda text: scan_text(text, model))
 
 

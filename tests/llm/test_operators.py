@@ -241,6 +241,14 @@ def test_credentials_and_their_learned_formats(spark):
     assert not any("AKIA" in (r["text"] or "") for r in clean) and clean[62]["text"] is None
 
 
+def test_formats_of_rare_credentials_are_learned(spark):
+    # Made up for the test: hashes in place of real credentials, eight of them in 200,000 documents.
+    key = F.concat(F.lit("AKIA"), F.upper(F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 16)))
+    text = F.when(F.col("id") % 25_000 == 0, F.concat(F.repeat(F.lit("x "), 1500), F.lit("ordinary "), key)).otherwise("x")
+    model = credentials.learn_formats(spark.range(200_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert len(model.kinds) == 1 and model.ordinary.counts[0]["l"] > 0
+
+
 def test_personal_data_equals_the_plain_patterns(spark, sample):
     made_up = ["a@b.c_d@e.f +1 (555) 010-0199", "10.0.0.256 1.2.3.4.5", "4111 1111 1111 1111", "é😀 x@y.zz"]
     docs = table(spark, [*made_up, *ODD, *[r["text"] for r in sample.collect()]])
