@@ -8,9 +8,10 @@ from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.llm import (bpe, credentials, exact_dedup, language, licenses, line_quality,
-                            near_dedup, packing, personal_data, quality)
+                            near_dedup, packing, personal_data, quality, suffix_tree)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +66,9 @@ def scan_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again, with digests of both results."""
     return bpe.tokenized_documents(table(spark, folder, "documents"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a suffix tree learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return suffix_tree.scored_documents(table(spark, folder, "documents"), held_out)
