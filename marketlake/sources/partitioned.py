@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,6 @@ def ensure_table(spark: SparkSession, namespace: str, name: str, schema: StructT
 
 def partitions(spark: SparkSession, namespace: str, name: str) -> set[str]:
     """Batch ids that have a partition, from the catalog (no data is read)."""
-    from urllib.parse import unquote
     rows = spark.sql(f"SHOW PARTITIONS {_q(namespace, name)}").collect()
     return {unquote(r[0].split("=", 1)[1]) for r in rows}
 
@@ -91,12 +91,10 @@ def write_batches(df: DataFrame, namespace: str, name: str, batches: set[str],
     path = f"{root}/_tables/{name}/parts/{uuid.uuid4().hex}-{stamp}"
     df.where(F.col(BATCH_COLUMN).isin(sorted(batches))).write.mode("errorifexists") \
       .partitionBy(BATCH_COLUMN).parquet(path)
-    schema = df.schema
-    # Only partition values and file names are read back (no data columns),
-    # one row per partition.
-    written = (spark.read.schema(schema).option("basePath", path).parquet(path)
-                    .groupBy(BATCH_COLUMN).agg(F.min("_metadata.file_path").alias("_f")).collect())
-    folders = {row[0]: row[1].rsplit("/", 1)[0] for row in written}
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in listed if f.isDirectory()]
+    folders = {unquote(n.split("=", 1)[1]): f"{path}/{n}" for n in names if n.startswith(f"{BATCH_COLUMN}=")}
     table = _q(namespace, name)
     for batch in sorted(batches):
         spec = f"PARTITION (`{BATCH_COLUMN}` = {_lit(batch)})"
@@ -130,8 +128,8 @@ def record(spark: SparkSession, namespace: str, log: str, batch: str | list[str]
     so recording a batch again is harmless and no earlier file is touched.
     """
     batches = [batch] if isinstance(batch, str) else list(batch)
-    row = spark.createDataFrame([(b,) for b in batches], "batch string") \
-        .select("batch", F.current_timestamp().alias("committed_at"))
+    row = (spark.range(1).select(F.explode(F.array(*map(F.lit, batches))).alias("batch"))
+                .withColumn("committed_at", F.current_timestamp()))
     row.coalesce(1).write.mode("errorifexists").parquet(
         f"{_log_dir(spark, namespace, log)}/{uuid.uuid4().hex}")
 
