@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.jobs import DEFAULT_NAMESPACE
 from marketlake.jobs.model import model_of
-from marketlake.plans import baskets, customers, delivery, quality, reviews, sales
+from marketlake.plans import (activity, baskets, cities, customers, delivery, handling, prices, quality,
+                              reviews, sales)
 from marketlake.sources import catalog
-from marketlake.sources.raw import RawTables
-from marketlake.sources.schemas import RAW_SCHEMAS
+from marketlake.sources.raw import RawTables, read_source
+from marketlake.sources.schemas import ORDER_SHIPPING, RAW_SCHEMAS
 
 
 # Revenue and orders
@@ -342,3 +343,62 @@ def delivery_stage_times(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per purchase month: where delivery time goes and how often sellers miss the shipping deadline."""
     raw = RawTables(spark, raw_dir)
     return delivery.delivery_stage_times(raw.order_headers, raw.order_items)
+
+
+# Prices, cities, carriers and sellers
+
+def product_price_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Periods during which a seller's price of a product stayed the same."""
+    m = model_of(spark, raw_dir)
+    return prices.product_price_history(m.silver_order_items, m.silver_orders)
+
+
+def rival_offer_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each offer with the latest earlier offer of the same product by another seller."""
+    raw = RawTables(spark, raw_dir)
+    return prices.rival_offer_prices(raw.order_items, raw.order_headers)
+
+
+def standard_city_names(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One standard name for every stored spelling of a city."""
+    raw = RawTables(spark, raw_dir)
+    return cities.standard_city_names([
+        (raw.customers, "customer_state", "customer_city"), (raw.sellers, "seller_state", "seller_city"),
+        (raw.geolocation, "geolocation_state", "geolocation_city")])
+
+
+def carrier_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Carriers' delivery days against what their mix of shipping modes explains."""
+    shipping = read_source(spark, raw_dir, "order_shipping", ORDER_SHIPPING)
+    return handling.carrier_comparison(RawTables(spark, raw_dir).order_headers, shipping)
+
+
+def seller_backlog_peaks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The most orders each seller ever had in hand at once, and when."""
+    raw = RawTables(spark, raw_dir)
+    return handling.seller_backlog_peaks(raw.order_headers, raw.order_items)
+
+
+# Returning people and users
+
+def repurchase_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The share of people who have not bought again after so many days."""
+    m = model_of(spark, raw_dir)
+    return activity.repurchase_curve(customers.person_orders(m.silver_orders, m.silver_customers))
+
+
+def rolling_active_buyers(spark: SparkSession, raw_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Per day, about how many people bought in the last 7, 28 and 365 days.
+
+    Stores one summary per purchase day as ``daily_buyers`` and answers from these.
+    """
+    m = model_of(spark, raw_dir)
+    daily, _ = catalog.publish(activity.daily_buyers(customers.person_orders(m.silver_orders, m.silver_customers)),
+                               namespace, "daily_buyers")
+    week, month, year = (activity.buyers_in_span(daily, days) for days in (7, 28, 365))
+    return week.join(month, "day").join(year, "day")
+
+
+def error_paths(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How often an error follows each sequence of up to three events of a user."""
+    return activity.error_paths(spark.read.parquet(f"{raw_dir.rstrip('/')}/events.parquet"))

@@ -57,6 +57,9 @@ GEOLOCATION = _schema(
 CATEGORY_TRANSLATION = _schema(
     ("product_category_name", S), ("product_category_name_english", S))
 
+#: How an order was sent; an extract beside the nine sources of the model.
+ORDER_SHIPPING = _schema(("order_id", S), ("shipping_mode", S), ("carrier", S))
+
 #: Raw source name -> declared schema, in landing order.
 RAW_SCHEMAS: dict[str, StructType] = {
     "order_headers": ORDER_HEADERS,

@@ -12,6 +12,7 @@ from marketlake.functions.money import SCALE, money_units
 from marketlake.plans.silver import type_orders
 from marketlake.sources import catalog
 from marketlake.sources import partitioned as parts
+from marketlake.sources.raw import source_path
 from marketlake.sources.schemas import ORDER_HEADERS, RAW_SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +31,16 @@ def checkpoint_location(spark: SparkSession, namespace: str, name: str) -> str:
 def read_source_stream(spark: SparkSession, landing_dir: str, source: str,
                        files_per_trigger: int | None = None,
                        file_glob: str | None = None) -> DataFrame:
-    """Stream the files ``<source>*.parquet`` (or ``file_glob``) arriving in ``landing_dir``."""
+    """Stream the files ``<source>*.parquet`` (or ``file_glob``) arriving in ``landing_dir``.
+
+    Where ``<source>.parquet`` is itself a folder, as Spark writes it, the
+    files arriving in that folder are streamed.
+    """
+    path = source_path(landing_dir, source)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if file_glob is None and files.exists(folder) and files.getFileStatus(folder).isDirectory():
+        landing_dir, file_glob = path, "*.parquet"
     reader: DataStreamReader = (spark.readStream.schema(RAW_SCHEMAS[source])
                                 .option("pathGlobFilter", file_glob or f"{source}*.parquet"))
     if files_per_trigger:

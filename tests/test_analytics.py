@@ -7,9 +7,10 @@ import os
 import pytest
 
 from marketlake.jobs import analytics as jobs
-from marketlake.plans import baskets, customers, delivery, quality, reviews, sales
+from marketlake.plans import (activity, baskets, cities, customers, delivery, handling, prices, quality,
+                              reviews, sales)
 from tests.conftest import data_root
-from tests.oracle import compare
+from tests.oracle import compare, duck
 
 CASES = [
     ("freight_share_by_category", sales.FREIGHT_SHARE_BY_CATEGORY_SQL),
@@ -43,6 +44,13 @@ CASES = [
     ("review_score_by_category", reviews.REVIEW_SCORE_BY_CATEGORY_SQL),
     ("basket_product_pairs", baskets.BASKET_PRODUCT_PAIRS_SQL),
     ("category_association_rules", baskets.CATEGORY_ASSOCIATION_RULES_SQL),
+    ("product_price_history", prices.PRODUCT_PRICE_HISTORY_SQL),
+    ("rival_offer_prices", prices.RIVAL_OFFER_PRICES_SQL),
+    ("standard_city_names", cities.STANDARD_CITY_NAMES_SQL),
+    ("carrier_comparison", handling.CARRIER_COMPARISON_SQL),
+    ("seller_backlog_peaks", handling.SELLER_BACKLOG_PEAKS_SQL),
+    ("repurchase_curve", activity.REPURCHASE_CURVE_SQL),
+    ("error_paths", activity.ERROR_PATHS_SQL),
     ("referential_integrity_report", quality.REFERENTIAL_INTEGRITY_REPORT_SQL),
 ]
 
@@ -56,3 +64,12 @@ def test_matches_reference(spark, medium, name, sql):
 def test_odd_tables_match_reference(spark, name, sql):
     odd = os.path.join(data_root(), "odd")
     compare(getattr(jobs, name)(spark, odd), sql, odd, rel=1e-7)
+
+
+def test_active_buyers_are_close_to_exact_counts(spark, medium):
+    got = {r["day"]: r for r in jobs.rolling_active_buyers(spark, medium, "t_active").collect()}
+    exact = duck(medium).execute(activity.ROLLING_BUYERS_EXACT_SQL).fetchall()
+    assert len(got) == len(exact)
+    for day, *counts in exact:
+        for estimate, count in zip(got[day][1:], counts):
+            assert abs(estimate - count) <= 0.05 * count

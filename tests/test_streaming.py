@@ -100,3 +100,13 @@ def test_late_arrivals_flags_rows_behind_the_watermark(spark, small):
         top = rows["order_purchase_timestamp"].max()
         if top is not None and not (top != top):
             newest = top if newest is None else max(newest, top)
+
+
+def test_a_source_written_as_a_folder_is_streamed(spark, small):
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    source = spark.read.parquet(os.path.join(small, "order_headers.parquet"))
+    source.repartition(3).write.parquet(os.path.join(landing, "order_headers.parquet"))
+    got = streaming.land_orders(spark, landing, "t_stream_folder")
+    assert _multiset(got.drop("_source_file", "_ingest_timestamp")) == _multiset(source)
+    counts = streaming.order_status_counts(spark, landing, "t_stream_folder")
+    assert sum(r["orders"] for r in counts.collect()) >= source.select("order_id").distinct().count()
