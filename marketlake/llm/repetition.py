@@ -159,6 +159,7 @@ def candidates(words: np.ndarray) -> np.ndarray:
                 edges = zip(own.around(s, period), behind.around(s + distance, period))
                 found += [np.array([[s, theirs - mine]]) for mine, theirs in edges if theirs > mine]
     pairs = np.concatenate(found)
+    pairs = pairs[pairs.sum(axis=1) < len(words)]
     return pairs[np.lexsort(pairs.T)]
 
 
