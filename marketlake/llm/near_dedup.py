@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from marketlake.llm.columns import in_batches
 from marketlake.llm.hashing import WordHasher, scramble, text_groups
@@ -146,51 +147,132 @@ def whole_units(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat(held)
 
 
-def compared(units: DataFrame, similarity: float, nearest: bool) -> DataFrame:
-    """Pairs within a unit and in different components that may be similar by their sketches.
+def possible_partners(frame: pd.DataFrame, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of one unit and in different components that may be similar by their sketches, and how much they agree."""
+    unit, size, component = (frame[c].to_numpy() for c in ("unit", "n_shingles", "component"))
+    sketches = np.frombuffer(b"".join(frame["sketch"]), dtype=np.uint8).reshape(-1, COORDINATES)
+    rows, step = np.arange(len(frame)), 0
+    while len(rows):
+        step += 1
+        rows = rows[rows + step < len(frame)]
+        rows = rows[unit[rows] == unit[rows + step]]
+        left = rows[component[rows] != component[rows + step]]
+        left = left[np.minimum(size[left], size[left + step])
+                    >= similarity * np.maximum(size[left], size[left + step]) - 1e-6]
+        like = (sketches[left] == sketches[left + step]).mean(axis=1)
+        may = like >= similarity - MARGIN
+        yield left[may], left[may] + step, like[may]
 
-    With ``nearest``, only each member's likeliest partner among those with a
-    smaller id and among those with a larger one.
+
+def by_unit(units: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``compare`` to the rows of one or more whole units at a time."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from map(compare, whole_units(frames))
+
+    return units.repartition("unit").sortWithinPartitions("unit", "doc_id").mapInPandas(run, schema)
+
+
+def likeliest_partners(units: DataFrame, similarity: float) -> DataFrame:
+    """Each member's likeliest partner among those with a smaller id and among those with a larger one."""
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        ids = frame["doc_id"].to_numpy()
+        best, partner = np.zeros((2, len(frame))), np.zeros((2, len(frame)), dtype=np.int64)
+        for left, right, like in possible_partners(frame, similarity):
+            for side, own, other in ((0, right, left), (1, left, right)):
+                better = like > best[side, own]
+                best[side, own[better]], partner[side, own[better]] = like[better], ids[other[better]]
+        some = best > 0
+        return pd.DataFrame({"a": np.concatenate([partner[0][some[0]], ids[some[1]]]),
+                             "b": np.concatenate([ids[some[0]], partner[1][some[1]]]), "agreement": best[some]})
+
+    return by_unit(units.select("unit", "doc_id", "n_shingles", "component", "sketch"), compare, PAIR_SCHEMA)
+
+
+def with_partners(units: DataFrame, similarity: float) -> DataFrame:
+    """The members of units that may be similar to one of another component there.
+
+    The same members often meet in several trees. What is left of a unit is
+    therefore named for them, so that they are compared once.
+    """
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        some = np.zeros(len(frame), dtype=bool)
+        for left, right, _ in possible_partners(frame, similarity):
+            some[left] = some[right] = True
+        left = frame.loc[some, ["unit", "doc_id", "n_shingles", "component"]]
+        if len(left):
+            starts = np.flatnonzero(np.diff(left["unit"], prepend=~left["unit"].iat[0]))
+            name = np.add.reduceat(scramble(left["doc_id"].to_numpy().view(np.uint64)), starts)
+            left["unit"] = np.repeat(name.view(np.int64), np.diff(starts, append=len(left)))
+        return left
+
+    return by_unit(units.select("unit", "doc_id", "n_shingles", "component", "sketch"), compare,
+                   "unit long, doc_id long, n_shingles long, component long").distinct()
+
+
+def packed_set(values: np.ndarray) -> bytes:
+    """A set of shingles; half of each hash is enough to tell those of all but very long texts apart."""
+    return (values if len(values) > 1 << 14 else np.unique(values.astype(np.uint32))).tobytes()
+
+
+def unpacked_set(data: bytes, n_shingles: int) -> np.ndarray:
+    return np.frombuffer(data, dtype=np.uint64 if n_shingles > 1 << 14 else np.uint32)
+
+
+def alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether two full sets of shingles are similar enough."""
+    if a.dtype != b.dtype:
+        a, b = np.unique(a.astype(np.uint32)), np.unique(b.astype(np.uint32))
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= 100 * similarity * (len(a) + len(b) - common)
+
+
+def joining_links(units: DataFrame, similarity: float) -> DataFrame:
+    """Links between similar members that join two components, confirmed on the full sets.
+
+    Members bring their sets to the unit. Once a link has joined two
+    components, no further pair of theirs is compared, so a unit returns fewer
+    links than it has members, however many of them are similar.
     """
-    least = similarity - MARGIN
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_units(frames):
-            unit, ids, size, component = (frame[c].to_numpy() for c in ("unit", "doc_id", "n_shingles", "component"))
-            sketches = np.frombuffer(b"".join(frame["sketch"]), dtype=np.uint8).reshape(-1, COORDINATES)
-            best, partner = np.zeros((2, len(frame))), np.zeros((2, len(frame)), dtype=np.int64)
-            rows, step = np.arange(len(frame)), 0
-            while len(rows):
-                step += 1
-                rows = rows[rows + step < len(frame)]
-                rows = rows[unit[rows] == unit[rows + step]]
-                left = rows[component[rows] != component[rows + step]]
-                left = left[np.minimum(size[left], size[left + step])
-                            >= similarity * np.maximum(size[left], size[left + step]) - 1e-6]
-                like = (sketches[left] == sketches[left + step]).mean(axis=1)
-                left, like = left[like >= least], like[like >= least]
-                if not nearest:
-                    if len(left):
-                        yield pd.DataFrame({"a": ids[left], "b": ids[left + step], "agreement": like})
-                    continue
-                for side, own, other in ((0, left + step, left), (1, left, left + step)):
-                    better = like > best[side, own]
-                    best[side, own[better]], partner[side, own[better]] = like[better], ids[other[better]]
-            if nearest:
-                for side, (a, b) in enumerate(((partner[0], ids), (ids, partner[1]))):
-                    some = best[side] > 0
-                    yield pd.DataFrame({"a": a[some], "b": b[some], "agreement": best[side][some]})
-
-    return (units.select("unit", "doc_id", "n_shingles", "component", "sketch")
-                 .repartition("unit").sortWithinPartitions("unit", "doc_id").mapInPandas(compare, PAIR_SCHEMA))
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        ids = frame["doc_id"].to_numpy()
+        sets = [unpacked_set(data, n) for data, n in zip(frame["shingles"], frame["n_shingles"])]
+        parent = {(u, c): (u, c) for u, c in zip(frame["unit"], frame["component"])}
+        members = list(zip(frame["unit"], frame["component"]))
+
+        def root(key: tuple) -> tuple:
+            while parent[key] != key:
+                parent[key] = key = parent[parent[key]]
+            return key
+
+        pairs = [np.stack(found) for found in possible_partners(frame, similarity)]
+        left, right, like = np.concatenate(pairs, axis=1) if pairs else np.zeros((3, 0))
+        found = []
+        # Likely pairs come first, so that most others are connected by the time they would be compared.
+        for i in np.argsort(-like, kind="stable"):
+            a, b = int(left[i]), int(right[i])
+            one, other = root(members[a]), root(members[b])
+            if one != other and alike(sets[a], sets[b], similarity):
+                parent[one] = other
+                found.append((ids[a], ids[b]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
+
+    return by_unit(units, compare, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose full sets of shingles are similar enough."""
-    common = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
-                 .where(100 * common >= 100 * similarity * (F.size("sa") + F.size("sb") - common))
-                 .select("a", "b"))
+
+    @F.pandas_udf(BooleanType())
+    def similar(a: pd.Series, n_a: pd.Series, b: pd.Series, n_b: pd.Series) -> pd.Series:
+        return pd.Series([alike(unpacked_set(*one), unpacked_set(*other), similarity)
+                          for one, other in zip(zip(a, n_a), zip(b, n_b))], dtype=bool)
+
+    return (pairs.join(sets.toDF("a", "n_a", "set_a"), "a").join(sets.toDF("b", "n_b", "set_b"), "b")
+                 .where(similar("set_a", "n_a", "set_b", "n_b")).select("a", "b"))
 
 
 def expanded(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -199,11 +281,13 @@ def expanded(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
     def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
         for frame in frames:
-            # Half of each hash tells the shingles of two documents apart and halves what is shuffled.
-            found = [np.unique(s.astype(np.uint32)).view(np.int32) for s in shingle_sets(frame["text"], size, hasher)]
-            yield pd.DataFrame({"doc_id": frame["doc_id"].to_numpy(), "shingles": pd.Series(found, dtype=object)})
+            found = [(len(s), packed_set(s)) for s in shingle_sets(frame["text"], size, hasher)]
+            out = pd.DataFrame(found, columns=["n_shingles", "shingles"])
+            out.insert(0, "doc_id", frame["doc_id"].to_numpy())
+            yield out
 
-    return docs.join(wanted, "doc_id").select("doc_id", "text").mapInPandas(expand, "doc_id long, shingles array<int>")
+    return (docs.join(wanted, "doc_id").select("doc_id", "text")
+                .mapInPandas(expand, "doc_id long, n_shingles long, shingles binary"))
 
 
 def across_components(members: DataFrame, small: int) -> tuple[DataFrame, DataFrame]:
@@ -233,7 +317,7 @@ def linked_sets(docs: DataFrame, classes: DataFrame, size: int, similarity: floa
     Sets meet in the nodes of trees. First each is linked to its likeliest
     partner, which joins most of a group of near copies at the cost of one
     link per member. Then all pairs that meet and are not connected by then
-    are compared, so a link at the edge of a group counts like any other.
+    are compared where they meet, so a link at the edge of a group counts like any other.
     Members of nodes where too many components meet start again in deeper
     trees, and in as many more as that depth needs.
     """
@@ -244,9 +328,9 @@ def linked_sets(docs: DataFrame, classes: DataFrame, size: int, similarity: floa
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n_members")).where("n_members > 1")
         shared = materialize(nodes.join(sizes, "node"), "path-shared")
         block = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("n_members") / small))
-        near = materialize(compared(shared.withColumn("unit", F.xxhash64("node", block))
-                                          .withColumn("component", F.col("doc_id")).join(sketches, "doc_id"),
-                                    similarity, nearest=True), "near-pairs")
+        near = materialize(likeliest_partners(shared.withColumn("unit", F.xxhash64("node", block))
+                                                    .withColumn("component", F.col("doc_id")).join(sketches, "doc_id"),
+                                              similarity), "near-pairs")
         # A set without a possible partner in a node compared as a whole has none there.
         wanted = materialize(near.select(F.explode(F.array("a", "b")).alias("doc_id"))
                                  .union(shared.where(F.col("n_members") > small).select("doc_id")).distinct(),
@@ -260,8 +344,10 @@ def linked_sets(docs: DataFrame, classes: DataFrame, size: int, similarity: floa
         units, crowded = across_components(
             shared.join(wanted, "doc_id").join(component, "doc_id", "left")
                   .select("node", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")), small)
-        others = compared(units.join(sketches, "doc_id"), similarity, nearest=False).select("a", "b").distinct()
-        links = materialize(links.unionByName(confirmed(others, sets, similarity)), "near-links")
+        meeting = with_partners(units.join(sketches, "doc_id"), similarity)
+        others = joining_links(meeting.join(sketches, "doc_id").join(sets.select("doc_id", "shingles"), "doc_id"),
+                               similarity)
+        links = materialize(links.unionByName(others), "near-links")
         crowded = materialize(crowded, "near-crowded")
         if crowded.isEmpty():
             return connected_components(links, "a", "b")
