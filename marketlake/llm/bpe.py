@@ -36,7 +36,7 @@ class PairEncoder:
     places of a word come from one Aho-Corasick pass.
     """
 
-    def __init__(self, tokenizer_json: str, most_runs: int = 400_000):
+    def __init__(self, tokenizer_json: str, most_runs: int = 150_000, most_pairs: int = 250_000, longest_run: int = 40):
         spec = json.loads(tokenizer_json)
         vocabulary, merges = spec["model"]["vocab"], spec["model"]["merges"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -65,7 +65,8 @@ class PairEncoder:
         self.automaton.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.runs: dict[str, list[int]] = {}
-        self.most_runs = most_runs
+        # What is remembered takes 80 MB at most.
+        self.most_runs, self.most_pairs, self.longest_run = most_runs, most_pairs, longest_run
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether no merge would have crossed the border between two tokens."""
@@ -85,7 +86,7 @@ class PairEncoder:
                 a_gone, a = a_made[0], a_made[2]
             else:
                 b_gone, b = b_made[0], b_made[1]
-        if len(self.pairs) > 4 * self.most_runs:
+        if len(self.pairs) >= self.most_pairs:
             self.pairs.clear()
         self.pairs[left, right] = not crossed
         return not crossed
@@ -114,14 +115,15 @@ class PairEncoder:
         return tokens
 
     def encode_run(self, run: str) -> list[int]:
-        """Token ids of characters without blanks, remembered for the next time."""
-        if len(self.runs) >= self.most_runs:
-            self.runs.clear()
+        """Token ids of characters without blanks, remembered for the next time unless they are many."""
         tokens: list[int] = []
         for word in PIECES.findall(run):
             known = self.runs.get(word)
             tokens += self.encode_word(word) if known is None else known
-        self.runs[run] = tokens
+        if len(run) <= self.longest_run:
+            if len(self.runs) >= self.most_runs:
+                self.runs.clear()
+            self.runs[run] = tokens
         return tokens
 
     def encode(self, text: str) -> list[int]:
