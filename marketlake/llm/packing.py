@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,19 +32,37 @@ def byte_characters() -> dict[str, int]:
     return table | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
-    """A tiktoken encoder that gives the ids of a byte-level ``tokenizer.json``.
+class ByteLevelEncoder:
+    """Gives the ids of a byte-level ``tokenizer.json`` by way of tiktoken.
 
     In these vocabularies a token's id is also its merge rank. Special tokens
     written out in a text are encoded as such, as the file's own library does.
+    The splitting pattern looks ahead from blanks, which takes stack space for
+    each of them, so long runs of blanks are cut out and merged on their own.
     """
-    spec = json.loads(tokenizer_json)
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    table = byte_characters()
-    ranks = {bytes(table[c] for c in token): rank for token, rank in spec["model"]["vocab"].items()
-             if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens=special)
+
+    LONG_BLANKS = regex.compile(r"\p{White_Space}{10000,}")
+
+    def __init__(self, tokenizer_json: str):
+        spec = json.loads(tokenizer_json)
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        table = byte_characters()
+        ranks = {bytes(table[c] for c in token): rank for token, rank in spec["model"]["vocab"].items()
+                 if token not in self.special}
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                       special_tokens=self.special)
+        self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        ids, done = [], 0
+        for run in self.LONG_BLANKS.finditer(text):
+            # The last blank before a word belongs to the word.
+            last = run.end() == len(text) or text.startswith(tuple(self.special), run.end())
+            end = run.end() if last else run.end() - 1
+            ids += self.words.encode(text[done:run.start()], allowed_special="all")
+            ids += self.whole.encode_ordinary(text[run.start():end])
+            done = end
+        return ids + self.words.encode(text[done:], allowed_special="all")
 
 
 class WindowPacker:
@@ -53,9 +72,10 @@ class WindowPacker:
     the fill level (an empty window included) after which the sum of the
     squared counts is smallest, so that no fill level piles up and later items
     find a window they complete exactly. A window's pieces are held until it
-    is full; when ``max_open`` windows are open, or the input ends, the open
-    ones are joined end to end and cut at the window size. What then remains
-    is cut into lengths that are powers of two, which need no padding.
+    is full. When ``max_open`` windows are open, or the input ends, open windows
+    that fit together are joined whole, and the gaps left are filled from a few
+    windows that are cut up. What then remains is cut into lengths that are
+    powers of two, which need no padding.
     """
 
     def __init__(self, capacity: int, max_open: int):
@@ -92,23 +112,38 @@ class WindowPacker:
         if self.levels.sum() >= self.max_open:
             yield from self.settle(last=False)
 
+    def fullest(self, room: int) -> list | None:
+        """Take out the fullest open window that fits into ``room``."""
+        levels = np.flatnonzero(self.levels[:room + 1])
+        if not len(levels):
+            return None
+        self.levels[levels[-1]] -= 1
+        return self.open[levels[-1]].pop()
+
     def settle(self, last: bool) -> Iterator[list]:
-        """Join the open windows and cut them anew."""
-        pieces = [p for windows in self.open for w in windows for p in w]
-        self.__init__(self.capacity, self.max_open)
-        window, room = [], self.capacity
-        for doc, start, ids, total in pieces:
-            while len(ids) >= room:
-                yield [*window, (doc, start, ids[:room], total)]
-                start, ids, window, room = start + room, ids[room:], [], self.capacity
-            if len(ids):
-                window.append((doc, start, ids, total))
-                room -= len(ids)
-        if window and not last:
-            self.levels[self.capacity - room] = 1
-            self.open[self.capacity - room] = [window]
-        elif window:
-            yield from self.powers_of_two(window, self.capacity - room)
+        """Complete the open windows with each other; only windows taken as filling are cut."""
+        filling: list[tuple] = []
+        while (window := self.fullest(self.capacity)) is not None:
+            room = self.capacity - sum(len(piece[2]) for piece in window)
+            while room and (other := self.fullest(room)) is not None:
+                window += other
+                room -= sum(len(piece[2]) for piece in other)
+            while room and (filling := filling or self.fullest(self.capacity) or []):
+                doc, start, ids, total = filling.pop()
+                window.append((doc, start, ids[:room], total))
+                if len(ids) > room:
+                    filling.append((doc, start + room, ids[room:], total))
+                room -= min(room, len(ids))
+            if room:
+                filling = window
+            else:
+                yield window
+        size = sum(len(piece[2]) for piece in filling)
+        if filling and last:
+            yield from self.powers_of_two(filling, size)
+        elif filling:
+            self.levels[size] = 1
+            self.open[size] = [filling]
 
     @staticmethod
     def powers_of_two(window: list, size: int) -> Iterator[list]:
@@ -143,7 +178,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pack_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, packer = byte_level_encoding(vocabulary.value), WindowPacker(capacity, max_open)
+        encoder, packer = ByteLevelEncoder(vocabulary.value), WindowPacker(capacity, max_open)
         sequence, rows = 0, []
 
         def finish(windows: Iterator[list]) -> None:
@@ -164,8 +199,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
             if not sequence and len(frame):
                 sequence = int(frame["part"].iloc[0]) << 40
             for doc, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), end_id],
-                               dtype="<u4")
+                ids = np.array([*encoder.encode(text or ""), end_id], dtype="<u4")
                 for start in range(0, len(ids), capacity):
                     piece = ids[start:start + capacity]
                     finish(packer.place((doc, start, piece, len(ids)), len(piece)))

@@ -66,6 +66,49 @@ def test_packing_covers_every_id_once(spark, sample):
     assert padding == 0
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 20_000 + "b c", "a" + "\n" * 20_001, " " * 10_000 + "<|endoftext|>x",
+                                  " \n" * 9_000 + "1", "a\u3000" + "\t" * 12_000 + "\u00e9", "#" * 50_000])
+def test_ids_of_long_runs_equal_the_tokenizer(text):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = packing.ByteLevelEncoder(f.read())
+    assert encoder.encode(text) == tokenizer("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+
+
+def test_packing_survives_millions_of_blanks(spark):
+    texts = ["x" + " " * 1_000_000 + "y", "\n" * 3_000_000, "z"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces, own = defaultdict(list), tokenizer("byte_bpe_50k.json")
+    for r in packing.pack(table(spark, texts), path).collect():
+        pieces[r["doc_id"]].append((r["start"], r["token_bytes"]))
+    decoded = {own.decode(np.frombuffer(b"".join(b for _, b in sorted(parts)), dtype="<u4")[:-1].tolist())
+               for parts in pieces.values()}
+    assert decoded == set(texts)
+
+
+def test_few_documents_that_fit_are_cut():
+    sizes = random.Random(5).choices(range(1, 1500), k=3000)
+    packer = packing.WindowPacker(2048, 256)
+    windows = [w for doc, size in enumerate(sizes)
+               for w in packer.place((doc, 0, np.full(size, doc), size), size)]
+    windows += packer.settle(last=True)
+    pieces = defaultdict(int)
+    for window in windows:
+        size = sum(len(ids) for _, _, ids, _ in window)
+        assert size <= 2048 and size.bit_count() == 1
+        for doc, _, ids, _ in window:
+            pieces[doc] += 1
+    assert sum(len(ids) for w in windows for _, _, ids, _ in w) == sum(sizes)
+    assert sum(n > 1 for n in pieces.values()) < 0.06 * len(sizes)
+
+
+def test_signs_that_are_no_letters_have_no_language(spark, medium):
+    docs = spark.read.parquet(os.path.join(medium, "documents.parquet"))
+    model = language.learn_languages(docs, training_documents=500)
+    odd = table(spark, ["\u00bd \u00b2 \u2460 12 _", "", None, "\u00e9"])
+    got = odd.select("text", language.predict_language(F.col("text"), model).alias("p")).select("text", "p.lang_pred")
+    assert {r["text"] for r in got.collect() if r["lang_pred"] != "und"} == {"\u00e9"}
+
+
 def test_exact_copies_of_a_hot_text(spark):
     texts = ["Ärger A", "ärger a", "Ärger a", *["Copy THIS"] * 40, *["copy this"] * 40, *ODD, "", "b"]
     got = {r["doc_id"]: r for r in exact_dedup.mark_copies(table(spark, texts)).collect()}
