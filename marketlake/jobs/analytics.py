@@ -292,7 +292,8 @@ def delivery_time_regression(spark: SparkSession, raw_dir: str) -> DataFrame:
     m = model_of(spark, raw_dir)
     r = m.raw
     return learning.delivery_time_regression(m.silver_orders, m.gold_orders_enriched, r.order_items,
-                                             r.customers, r.sellers, m.silver_products, r.geolocation)
+                                             r.customers, r.sellers, m.silver_products, r.geolocation,
+                                             read_source(spark, raw_dir, "order_shipping", ORDER_SHIPPING))
 
 
 def category_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:

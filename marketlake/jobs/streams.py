@@ -43,3 +43,8 @@ def stream_daily_delivery_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
 def stream_late_arrivals(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Order rows flagged when they arrive behind the event-time watermark."""
     return streaming.late_arrivals(spark, raw_dir, _ns(raw_dir))
+
+
+def stream_visits(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Users' visits to the shop, corrected as late clicks arrive."""
+    return streaming.visits(spark, raw_dir, _ns(raw_dir))

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketlake.operators.scalars import attach_one_row
 from marketlake.plans.gold import FACT_VIEWS
@@ -57,48 +53,11 @@ def category_association_rules(fact: DataFrame, min_both: int = 2) -> DataFrame:
                         (conf / (F.col("_cc") / F.col("_N"))).alias("lift"))
 
 
-def misra_gries_fold(summary: pd.Series, values: pd.Series, k: int) -> pd.Series:
-    """Fold a batch of values into a Misra-Gries summary of at most ``k`` counters.
-
-    The batch's exact counts are added; if more than ``k`` counters remain,
-    the (k+1)-th largest count is subtracted from all and counters at or below
-    zero are dropped. Each count stays an underestimate by at most
-    (rows seen) / (k + 1). Vectorised: no per-row Python.
-    """
-    summary = summary.add(values.value_counts(dropna=True), fill_value=0)
-    if len(summary) > k:
-        cut = summary.nlargest(k + 1).iloc[-1]
-        summary = summary[summary > cut] - cut
-    return summary
-
-
-def heavy_hitters(df: DataFrame, column: str, top: int, counters: int = 4000) -> DataFrame:
-    """The ``top`` most frequent values of ``column`` with estimated counts, in one pass.
-
-    Each task keeps a Misra-Gries summary of at most ``counters`` entries
-    (bounded memory), the summaries are merged by summing, and the largest
-    estimates are returned. Every estimate is below the true count by at most
-    (all rows) / (counters + 1).
-    """
-    schema = StructType([StructField(column, StringType(), True),
-                         StructField("_est", LongType(), False)])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            summary = misra_gries_fold(summary, pdf[column], counters)
-        yield pd.DataFrame({column: summary.index.astype(object),
-                            "_est": summary.to_numpy().astype("int64")})
-
-    merged = (df.select(F.col(column).cast("string").alias(column))
-                .mapInPandas(summarize, schema)
-                .groupBy(column).agg(F.sum("_est").alias("lines")))
-    return merged.orderBy(F.col("lines").desc(), F.col(column).asc()).limit(top)
-
-
-def approx_top_products(items: DataFrame, top: int = 20) -> DataFrame:
-    """Approximate top products by item lines from bounded-memory summaries."""
-    return heavy_hitters(items, "product_id", top)
+def approx_top_products(items: DataFrame, top: int = 20, counters: int = 10_000) -> DataFrame:
+    """Approximate top products by item lines, in one pass with at most ``counters`` counts per task."""
+    known = items.where(F.col("product_id").isNotNull())
+    found = known.agg(F.call_function("approx_top_k", "product_id", F.lit(top), F.lit(counters)).alias("top"))
+    return found.select(F.inline("top")).select(F.col("item").alias("product_id"), F.col("count").alias("lines"))
 
 
 # Reference SQL (DuckDB over the raw tables as views).

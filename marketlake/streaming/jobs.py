@@ -1,12 +1,15 @@
-"""Streaming plans: bronze landing, live aggregates and late-arrival flags."""
+"""Streaming plans: bronze landing, live aggregates, visits, alerts and late-arrival flags."""
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from marketlake.functions.money import SCALE, money_units
 from marketlake.plans.silver import type_orders
@@ -30,7 +33,7 @@ def checkpoint_location(spark: SparkSession, namespace: str, name: str) -> str:
 
 def read_source_stream(spark: SparkSession, landing_dir: str, source: str,
                        files_per_trigger: int | None = None,
-                       file_glob: str | None = None) -> DataFrame:
+                       file_glob: str | None = None, schema: str | None = None) -> DataFrame:
     """Stream the files ``<source>*.parquet`` (or ``file_glob``) arriving in ``landing_dir``.
 
     Where ``<source>.parquet`` is itself a folder, as Spark writes it, the
@@ -41,7 +44,7 @@ def read_source_stream(spark: SparkSession, landing_dir: str, source: str,
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if file_glob is None and files.exists(folder) and files.getFileStatus(folder).isDirectory():
         landing_dir, file_glob = path, "*.parquet"
-    reader: DataStreamReader = (spark.readStream.schema(RAW_SCHEMAS[source])
+    reader: DataStreamReader = (spark.readStream.schema(schema or RAW_SCHEMAS[source])
                                 .option("pathGlobFilter", file_glob or f"{source}*.parquet"))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -74,17 +77,21 @@ def land_orders(spark: SparkSession, landing_dir: str, namespace: str,
     out = stream.select(*ORDER_HEADERS.fieldNames(),
                         F.col("_metadata.file_name").alias("_source_file"),
                         F.current_timestamp().alias("_ingest_timestamp"))
-    root = catalog.ensure_namespace(spark, namespace)
-    path = f"{root}/_streams/{table}/data"
-    query = (out.writeStream.format("parquet").outputMode("append")
-                .option("path", path)
-                .option("checkpointLocation", checkpoint_location(spark, namespace, table))
-                .trigger(availableNow=True).start())
+    return _append_to_table(out, namespace, table)
+
+
+def _append_to_table(rows: DataFrame, namespace: str, name: str) -> DataFrame:
+    """Append a stream's rows to table ``name``, each micro-batch exactly once."""
+    spark = rows.sparkSession
+    path = f"{catalog.ensure_namespace(spark, namespace)}/_streams/{name}/data"
+    query = (rows.writeStream.format("parquet").outputMode("append")
+                 .option("path", path)
+                 .option("checkpointLocation", checkpoint_location(spark, namespace, name))
+                 .trigger(availableNow=True).start())
     _run(query)
-    if not spark.catalog.tableExists(f"{namespace}.{table}"):
-        spark.catalog.createTable(f"{namespace}.{table}", path=path, source="parquet")
-    spark.catalog.refreshTable(f"{namespace}.{table}")
-    return catalog.read_table(spark, namespace, table)
+    if not spark.catalog.tableExists(f"{namespace}.{name}"):
+        spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet", schema=rows.schema)
+    return catalog.read_table(spark, namespace, name)
 
 
 def _complete_to_table(agg: DataFrame, namespace: str, name: str) -> DataFrame:
@@ -198,8 +205,90 @@ def late_arrivals(spark: SparkSession, landing_dir: str, namespace: str,
     return parts.read_table(spark, namespace, name, done)
 
 
+#: Clicks of the shop's users, and steps of orders in the order in which they happen.
+CLICK_SCHEMA = "event_id long, ts timestamp_ntz, user_id long, event_type string"
+ORDER_EVENT_SCHEMA = "order_id string, step string, at timestamp, deadline timestamp, closed boolean"
+
+
+def visits(spark: SparkSession, landing_dir: str, namespace: str, pause_minutes: int = 30,
+           files_per_trigger: int | None = None, name: str = "stream_visits") -> DataFrame:
+    """Group each user's clicks into visits, which end with a pause of ``pause_minutes``.
+
+    ``ts`` is read on the UTC clock. No click is dropped for lateness: a late
+    one lengthens a visit or joins two, and the stored table is replaced after
+    each micro-batch, so visits that were joined disappear. Rows without a user or time are left out.
+    """
+    clicks = read_source_stream(spark, landing_dir, "events", files_per_trigger, schema=CLICK_SCHEMA)
+    at = F.concat(F.col("ts").cast("string"), F.lit("Z")).cast("timestamp")
+    # Session windows that touch are merged, but a pause of the full length ends a visit.
+    gap = f"{pause_minutes * 60_000_000 - 1} microseconds"
+    sessions = (clicks.where("user_id IS NOT NULL AND ts IS NOT NULL").withColumn("at", at)
+                      .groupBy("user_id", F.session_window("at", gap))
+                      .agg(F.min("at").alias("visit_start"), F.max("at").alias("visit_end"),
+                           F.size(F.collect_set("event_id")).cast("long").alias("events"),
+                           F.max(F.coalesce(F.col("event_type") == "purchase", F.lit(False))).alias("purchased"))
+                      .drop("session_window"))
+    return _complete_to_table(sessions, namespace, name)
+
+
+def overdue_handovers(spark: SparkSession, events_dir: str, namespace: str,
+                      name: str = "stream_overdue_handovers") -> DataFrame:
+    """Report each order not handed to the carrier by its deadline, once the stream has passed it.
+
+    ``events_dir`` receives files of :data:`ORDER_EVENT_SCHEMA`, in time order
+    from file to file, with times in whole seconds: an order is ``placed`` and
+    ``handed over`` once each. Orders that are ``closed`` or have no deadline are never reported, but
+    their events move the clock. An order waits in the state, with a timer at
+    its deadline, until it is handed over or reported; one handed over before
+    it is placed stays there until then.
+    """
+    _use_rocksdb(spark)
+    events = (spark.readStream.schema(ORDER_EVENT_SCHEMA).parquet(events_dir)
+                   # The clock stays behind the newest event, so that another one of that second isn't late.
+                   .withWatermark("at", "1 millisecond"))
+    # One condition on the time: Spark would move a separate one below the clock, which needs all events.
+    due = F.when(~F.col("closed"), F.col("deadline"))
+    watched = (events.where((F.col("at") <= due) | ((F.col("step") == "placed") & (F.col("at") > due)))
+                     .select("order_id", "step", "at", F.unix_millis("at").alias("ms"),
+                             F.unix_millis("deadline").alias("deadline_ms")))
+
+    def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        placed, deadline, handed = state.get if state.exists else (None, None, False)
+        overdue = state.hasTimedOut
+        if not overdue:
+            for frame in frames:
+                deadline = int(frame["deadline_ms"].iloc[0])
+                handed = handed or bool((frame["step"] == "handed over").any())
+                if (frame["step"] == "placed").any():
+                    placed = int(frame.loc[frame["step"] == "placed", "ms"].min())
+            overdue = not handed and placed > deadline
+        if overdue or (handed and placed is not None):
+            state.remove()
+        else:
+            state.update((placed, deadline, handed))
+            if not handed:
+                state.setTimeoutTimestamp(deadline)
+        if overdue:
+            yield pd.DataFrame({"order_id": [key[0]], "placed": [placed], "deadline": [deadline]})
+
+    reports = watched.groupBy("order_id").applyInPandasWithState(
+        watch, "order_id string, placed long, deadline long", "placed long, deadline long, handed boolean",
+        "append", "EventTimeTimeout")
+    return _append_to_table(reports.select("order_id", F.timestamp_millis("placed").alias("purchased_at"),
+                                           F.timestamp_millis("deadline").alias("deadline")), namespace, name)
+
+
 # Reference SQL (DuckDB over the raw tables as views) for the final results.
 
+STREAM_VISITS_SQL = """
+WITH e AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) < INTERVAL 30 MINUTE AS same
+           FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (WHERE same IS NOT TRUE) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM e)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(DISTINCT event_id) AS events,
+       coalesce(bool_or(event_type = 'purchase'), false) AS purchased
+FROM v GROUP BY user_id, visit
+"""
+
 STREAM_ORDER_STATUS_COUNTS_SQL = """
 SELECT order_status, count(*) AS orders
 FROM (SELECT DISTINCT order_status, order_id FROM order_headers) GROUP BY 1

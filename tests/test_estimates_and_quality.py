@@ -91,22 +91,6 @@ def test_approx_top_products_within_bound(spark, medium):
             assert pid in got
 
 
-def test_misra_gries_is_an_underestimate_with_bounded_error():
-    import random
-    from marketlake.plans.baskets import misra_gries_fold
-    rng = random.Random(3)
-    values = ["hot"] * 3000 + [f"v{rng.randint(0, 500)}" for _ in range(7000)]
-    rng.shuffle(values)
-    summary = pd.Series(dtype="int64")
-    for i in range(0, len(values), 997):
-        summary = misra_gries_fold(summary, pd.Series(values[i:i + 997]), 50)
-    exact = Counter(values)
-    assert len(summary) <= 50
-    for key, est in summary.items():
-        assert exact[key] - len(values) / 51 <= est <= exact[key]
-    assert "hot" in summary.index
-
-
 def test_approx_distinct_buyers_within_five_percent(spark, medium):
     exact = duck(medium).execute("""
         WITH o AS (SELECT order_id, customer_id, min(order_purchase_timestamp) AS ts

@@ -22,15 +22,14 @@ def test_low_review_classifier_beats_chance_on_later_orders(spark, medium):
     assert auc >= 0.60
 
 
-def test_delivery_regression_is_no_worse_than_the_mean_on_held_out_orders(spark, medium):
+def test_delivery_regression_beats_the_mean_on_held_out_orders(spark, medium):
     pred = jobs.delivery_time_regression(spark, medium).toPandas()
     train, test = pred[pred["split"] == "train"], pred[pred["split"] == "test"]
     assert len(test) > 100
     baseline = ((test["actual_days"] - train["actual_days"].mean()) ** 2).mean()
     model = ((test["actual_days"] - test["predicted_days"]) ** 2).mean()
-    # Purchase-time facts in the sample explain almost none of the variation,
-    # so the bar is not overfitting: held-out error within 2% of the mean's.
-    assert model <= 1.02 * baseline
+    print("held-out error against the mean's:", model / baseline)
+    assert model <= 0.8 * baseline
 
 
 def test_demand_forecast_has_eight_weeks_per_category(spark, medium):

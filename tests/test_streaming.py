@@ -110,3 +110,43 @@ def test_a_source_written_as_a_folder_is_streamed(spark, small):
     assert _multiset(got.drop("_source_file", "_ingest_timestamp")) == _multiset(source)
     counts = streaming.order_status_counts(spark, landing, "t_stream_folder")
     assert sum(r["orders"] for r in counts.collect()) >= source.select("order_id").distinct().count()
+
+
+def test_late_clicks_join_visits_already_stored(spark, small):
+    landing, files = _landing_with_parts(small, "events", 3)
+    for f in reversed(files):  # the newest clicks come first
+        _arrive(landing, f)
+        got = streaming.visits(spark, landing, "t_stream_visits")
+    compare(got, streaming.STREAM_VISITS_SQL, small)
+
+
+def test_a_pause_of_exactly_half_an_hour_ends_a_visit(spark):
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    rows = [(1, "2024-01-01 10:00:00", 7, "view"), (2, "2024-01-01 10:30:00", 7, "purchase"),
+            (2, "2024-01-01 10:59:59.999999", 7, None), (3, None, 7, "view"), (4, "2024-01-01 10:00:00", None, "view")]
+    (spark.createDataFrame(rows, "event_id long, ts string, user_id long, event_type string")
+          .selectExpr("event_id", "CAST(ts AS timestamp_ntz) AS ts", "user_id", "event_type")
+          .write.parquet(os.path.join(landing, "events.parquet")))
+    got = streaming.visits(spark, landing, "t_stream_pause").orderBy("visit_start").collect()
+    assert [(r["events"], r["purchased"]) for r in got] == [(1, False), (1, True)]
+
+
+def test_overdue_handovers_are_reported_once_their_deadline_has_passed(spark):
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+
+    def arrive(*events):
+        rows = [(o, step, f"2024-01-{at:02d} 00:00:00", f"2024-01-{due:02d} 00:00:00" if due else None, closed)
+                for o, step, at, due, closed in events]
+        (spark.createDataFrame(rows, "order_id string, step string, at string, deadline string, closed boolean")
+              .selectExpr("order_id", "step", "CAST(at AS timestamp) AS at", "CAST(deadline AS timestamp) AS deadline", "closed")
+              .write.mode("append").parquet(landing))
+        return sorted(r["order_id"] for r in streaming.overdue_handovers(spark, landing, "t_stream_overdue").collect())
+
+    assert arrive(("early", "handed over", 1, 5, False), ("never", "placed", 2, 5, False),
+                  ("in time", "placed", 2, 5, False), ("late", "placed", 2, 5, False),
+                  ("closed", "placed", 2, 3, True), ("open end", "placed", 2, None, False)) == []
+    assert arrive(("in time", "handed over", 5, 5, False), ("last", "placed", 5, 9, False)) == []
+    assert arrive(("late", "handed over", 6, 5, False), ("early", "placed", 6, 5, False),
+                  ("placed late", "placed", 7, 5, False)) == ["late", "never", "placed late"]
+    assert arrive(("other", "placed", 9, 20, False)) == ["late", "never", "placed late"]
+    assert arrive(("closed", "handed over", 10, 3, True)) == ["last", "late", "never", "placed late"]
