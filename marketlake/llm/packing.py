@@ -55,7 +55,7 @@ class ByteLevelEncoder:
 
     def encode(self, text: str) -> list[int]:
         ids, done = [], 0
-        for run in self.LONG_BLANKS.finditer(text):
+        for run in self.LONG_BLANKS.finditer(text) if len(text) >= 10_000 else ():
             # The last blank before a word belongs to the word.
             last = run.end() == len(text) or text.startswith(tuple(self.special), run.end())
             end = run.end() if last else run.end() - 1
