@@ -98,16 +98,21 @@ RELATIONS = [
 
 
 def referential_integrity_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per reference: child rows with a value, orphan rows and distinct orphan values."""
+    """Per reference: child rows with a value, orphan rows and distinct orphan values.
+
+    Child rows are counted per value before the join, so a value held by very
+    many rows is one row of it.
+    """
     out = None
     for child, ccol, parent, pcol in RELATIONS:
-        values = tables[child].select(F.col(ccol).alias("_v")).where(F.col("_v").isNotNull())
+        values = (tables[child].where(F.col(ccol).isNotNull()).groupBy(F.col(ccol).alias("_v"))
+                               .agg(F.count(F.lit(1)).alias("_n")))
         parents = tables[parent].select(F.col(pcol).alias("_v")).where(F.col("_v").isNotNull()).distinct()
         flagged = values.join(parents.withColumn("_hit", F.lit(True)), "_v", "left")
         row = flagged.agg(
-            F.count(F.lit(1)).alias("child_rows"),
-            F.count(F.when(F.col("_hit").isNull(), 1)).alias("orphan_rows"),
-            F.count_distinct(F.when(F.col("_hit").isNull(), F.col("_v"))).alias("orphan_keys"))
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
+            F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).alias("orphan_rows"),
+            F.count_if(F.col("_hit").isNull()).alias("orphan_keys"))
         row = row.select(F.lit(f"{child}.{ccol}").alias("relation"), "*")
         out = row if out is None else out.unionByName(row)
     return out
