@@ -188,10 +188,13 @@ def learn_formats(docs: DataFrame, text_col: str = "text", examples: int = 2_000
 
 def spans_of(text: str, model: FormatModel) -> list[tuple[int, int, str]]:
     """Base spans and the candidates outside them that have a learned format, in order."""
-    found = base_spans(text)
-    own = [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)
-           if not any(a < m.end() and m.start() < b for a, _, b in found)
-           and model.is_credential(m[0])]
+    found, own = base_spans(text), []
+    at, reach = 0, 0  # how many base spans begin before the candidate ends, and where the last of them ends
+    for m in CANDIDATE.finditer(text):
+        while at < len(found) and found[at][0] < m.end():
+            at, reach = at + 1, max(reach, found[at][2])
+        if reach <= m.start() and model.is_credential(m[0]):
+            own.append((m.start(), 3, m.end()))
     return sorted(found + own)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from typing import NamedTuple
 
 import pandas as pd
@@ -185,17 +186,26 @@ def detections(words: bytes, rules: list[Rule]) -> list[tuple[int, int, Rule]]:
     found = [(rule.priority, -(m.end() - m.start()), m.start(), m.end(), rule)
              for rule in rules if rule.keyword in words for m in rule.pattern.finditer(words)]
     accepted: list[tuple[int, int, Rule]] = []
+    # The widest accepted matches: none lies in another, so starts and ends both rise.
+    starts: list[int] = []
+    ends: list[int] = []
     for _, _, start, end, rule in sorted(found, key=lambda f: f[:4]):
-        if not any(a <= start and end <= b for a, b, _ in accepted):
-            accepted.append((start, end, rule))
+        before = bisect_right(starts, start)
+        if before and ends[before - 1] >= end:
+            continue
+        accepted.append((start, end, rule))
+        first, last = bisect_left(starts, start), bisect_right(ends, end)
+        starts[first:max(first, last)], ends[first:max(first, last)] = [start], [end]
     return accepted
 
 
 def places(words: bytes, phrase: str) -> list[int]:
     """Word positions at which ``phrase`` stands in ``words``, which has a blank at either end."""
-    target, found, at = f" {phrase} ".encode(), [], words.find(f" {phrase} ".encode())
+    target, found, place, counted = f" {phrase} ".encode(), [], 0, 0
+    at = words.find(target)
     while at >= 0:
-        found.append(words.count(b" ", 0, at))
+        place, counted = place + words.count(b" ", counted, at), at
+        found.append(place)
         at = words.find(target, at + 1)
     return found
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,23 +36,48 @@ LEAST_DIGITS = 7
 
 #: Characters before and after a span in which its neighbours are looked for.
 CONTEXT_CHARACTERS = 40
+#: Characters in a block of a text; at least CONTEXT_CHARACTERS.
+BLOCK = 1000
+
+
+def running(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item combined with all before it, by an associative ``combine``.
+
+    Every step joins what lies twice as far apart, so n items take log n steps.
+    """
+    def step(done: Column, apart: Column) -> Column:
+        joined = F.transform(done, lambda x, i: F.when(i < apart, x).otherwise(combine(F.get(done, i - apart), x)))
+        return F.when(apart < F.size(done), joined).otherwise(done)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(31)]), items, step)
 
 
 def matches(text: Column, pattern: str) -> Column:
     """All matches as an array of (start, end, value), in code points, the end exclusive."""
     between, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    sized = F.transform(
+        F.filter(F.arrays_zip(between.alias("gap"), values.alias("value")), lambda m: m["value"].isNotNull()),
+        lambda m: F.struct((F.char_length(m["gap"]) + F.char_length(m["value"])).alias("end"), m["value"].alias("value")))
+    ended = running(sized, lambda a, b: F.struct((a["end"] + b["end"]).alias("end"), b["value"].alias("value")))
+    return F.transform(ended, lambda m: F.struct((m["end"] - F.char_length(m["value"])).alias("start"),
+                                                 m["end"].alias("end"), m["value"].alias("value")))
+
 
-    def place(state: Column, item: Column) -> Column:
-        start = state["at"] + F.char_length(item["gap"])
-        end = start + F.char_length(item["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), item["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+def apart_from(seeds: Column, others: Column) -> Column:
+    """Those of ``others`` that overlap none of ``seeds``."""
+    first, last = F.lit(-1), F.lit((1 << 31) - 1)
+    is_seed = lambda s: s["kind"] < len(KINDS)
+    merged = F.array_sort(F.concat(seeds, others))
 
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(values)).alias("gap"), values.alias("value"))
-    return F.when(F.size(values) == 0, empty).otherwise(
-        F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("found")), place,
-                    lambda state: state["found"]))
+    def between(spans: Column) -> Column:
+        """Where the seeds up to each span end at most, and where those from it on begin at least."""
+        ends = running(F.transform(spans, lambda s: F.when(is_seed(s), s["end"]).otherwise(first)), F.greatest)
+        starts = running(F.reverse(F.transform(spans, lambda s: F.when(is_seed(s), s["start"]).otherwise(last))), F.least)
+        return F.arrays_zip(spans.alias("span"), ends.alias("end"), F.reverse(starts).alias("start"))
+
+    free = F.filter(F.flatten(F.transform(F.array(merged), between)),
+                    lambda s: ~is_seed(s["span"]) & (s["end"] <= s["span"]["start"]) & (s["start"] >= s["span"]["end"]))
+    return F.when((F.size(others) == 0) | (F.size(seeds) == 0), others).otherwise(F.transform(free, lambda s: s["span"]))
 
 
 def digits(value: Column) -> Column:
@@ -70,19 +96,31 @@ def valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def left_word(text: Column, start: Column) -> Column:
+def in_blocks(text: Column) -> Column:
+    """The text cut into blocks, so that a place far into it is reached without passing all before it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def excerpt(blocks: Column, start: Column, size: Column) -> Column:
+    """At most CONTEXT_CHARACTERS characters from ``start`` on."""
+    block = (start / BLOCK).cast("int")
+    near = F.concat(*[F.coalesce(F.get(blocks, block + i), F.lit("")) for i in (0, 1)])
+    return F.substr(near, start - block * BLOCK + 1, size)
+
+
+def left_word(blocks: Column, start: Column) -> Column:
     """The last word before a span, in lower case without punctuation; empty at the start of a text."""
     size = F.least(start, F.lit(CONTEXT_CHARACTERS))
-    return F.lower(F.regexp_extract(F.substr(text, start - size + 1, size), r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1))
+    return F.lower(F.regexp_extract(excerpt(blocks, start - size, size), r"([\p{L}\p{N}]+)[^\p{L}\p{N}]*$", 1))
 
 
-def right_word(text: Column, end: Column) -> Column:
+def right_word(blocks: Column, end: Column) -> Column:
     """The first word after a span, in lower case without punctuation; empty at the end of a text."""
-    return F.lower(F.regexp_extract(F.substr(text, end + 1, F.lit(CONTEXT_CHARACTERS)),
+    return F.lower(F.regexp_extract(excerpt(blocks, end, F.lit(CONTEXT_CHARACTERS)),
                                     r"^[^\p{L}\p{N}]*([\p{L}\p{N}]+)", 1))
 
 
-def described(text: Column, spans: Column, order: int) -> Column:
+def described(blocks: Column, spans: Column, order: int) -> Column:
     """Spans with the place of their kind and their patterns: the word before and the word after.
 
     Patterns say nothing of a value's format, so that trust passes from one format to another.
@@ -90,31 +128,31 @@ def described(text: Column, spans: Column, order: int) -> Column:
     return F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), F.lit(order).alias("kind"), s["end"].alias("end"),
         F.xxhash64(s["value"]).alias("instance"),
-        F.filter(F.array(F.concat(left_word(text, s["start"]), F.lit(" _")),
-                         F.concat(F.lit("_ "), right_word(text, s["end"]))),
+        F.filter(F.array(F.concat(left_word(blocks, s["start"]), F.lit(" _")),
+                         F.concat(F.lit("_ "), right_word(blocks, s["end"]))),
                  lambda p: F.length(p) > 2).alias("patterns")))
 
 
 def entities(docs: DataFrame, text_col: str, id_col: str) -> DataFrame:
     """Per document the spans of all fixed patterns (``seeds``) and other identifiers (``unseen``)."""
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    docs = docs.withColumn("blocks", in_blocks(F.col("text")))
     text, none = F.col("text"), F.array().cast("array<struct<start:int,end:int,value:string>>")
     numeric = text.rlike("[0-9][^0-9]?[0-9]")
 
     def of_kind(kind: Kind, order: int) -> Column:
         searched = text.contains(kind.hint) if kind.hint else numeric
         found = F.when(searched, matches(text, kind.pattern)).otherwise(none)
-        return described(text, F.filter(found, lambda s: valid(kind.name, s["value"])), order).alias(kind.name)
+        return described(F.col("blocks"), F.filter(found, lambda s: valid(kind.name, s["value"])), order).alias(kind.name)
 
     columns = [of_kind(kind, order) for order, kind in enumerate(KINDS)]
     long = F.filter(F.when(text.rlike(IDENTIFIER), matches(text, IDENTIFIER)).otherwise(none),
                     lambda s: F.length(digits(s["value"])) >= LEAST_DIGITS)
-    loose = described(text, long, len(KINDS))
+    loose = described(F.col("blocks"), long, len(KINDS))
     found = docs.select("doc_id", *columns, loose.alias("loose"))
     seeds = F.array_sort(F.concat(*[k.name for k in KINDS]))
-    outside = lambda s: ~F.exists("seeds", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     return (found.select("doc_id", seeds.alias("seeds"), "loose")
-                 .select("doc_id", "seeds", F.filter("loose", outside).alias("unseen")))
+                 .select("doc_id", "seeds", apart_from(F.col("seeds"), F.col("loose")).alias("unseen")))
 
 
 def trusted_patterns(found: DataFrame, rounds: int, least_confidence: float, least_instances: int) -> DataFrame:
