@@ -97,23 +97,34 @@ def scan_text(text: str, model: LineModel | None) -> dict:
             "n_repeat_words": repeated_words(words), "content_share": share}
 
 
-def fit_lines(sequences: list[np.ndarray], content: list[bool], length: int = 24,
-              steps: int = 150, rate: float = 0.05, decay: float = 3e-3) -> LineModel:
-    """Fit the field by gradient ascent on the conditional likelihood of the lines' labels.
+def mixed_sequences(documents: list[np.ndarray], content: list[bool],
+                    length: int = 24) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sequences of at most ``length`` lines in which a passage of content meets one of boilerplate.
 
-    Sequences longer than ``length`` are cut into several. The lines of a
-    document share its label.
+    Every passage of the commoner label stands beside one of the other, before
+    or after it, so the field sees borders as well as long runs, and both
+    labels equally often. Returns the lines' features and labels.
     """
-    cut = [(s[i:i + length], c) for s, c in zip(sequences, content) for i in range(0, len(s), length)]
-    n, y = len(cut), np.array([int(c) for _, c in cut])
-    x, mask = np.zeros((n, length, FEATURES)), np.zeros((n, length))
-    for i, (s, _) in enumerate(cut):
-        x[i, :len(s)], mask[i, :len(s)] = s, 1
-    # Both labels weigh the same in all, however rare one is.
-    weight = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
+    half = length // 2
+    passages = [[d[i:i + half] for d, c in zip(documents, content) if c == label for i in range(0, len(d), half)]
+                for label in (False, True)]
+    out = []
+    for i in range(max(map(len, passages))):
+        pair = [(p[i % len(p)], label) for label, p in enumerate(passages)][::1 if i % 2 else -1]
+        out.append((np.concatenate([p for p, _ in pair]), np.repeat([c for _, c in pair], [len(p) for p, _ in pair])))
+    return out
+
+
+def fit_lines(sequences: list[tuple[np.ndarray, np.ndarray]], steps: int = 150, rate: float = 0.05,
+              decay: float = 3e-3) -> LineModel:
+    """Fit the field by gradient ascent on the conditional likelihood of each line's label."""
+    n, length = len(sequences), max(2, *(len(y) for _, y in sequences))
+    x, mask, gold = np.zeros((n, length, FEATURES)), np.zeros((n, length)), np.zeros((n, length, 2))
+    for i, (s, y) in enumerate(sequences):
+        x[i, :len(s)], mask[i, :len(s)], gold[i, :len(s)] = s, 1, np.eye(2)[y]
     emission, transition = np.zeros((FEATURES, 2)), np.zeros((2, 2))
     moments = [np.zeros_like(emission), np.zeros_like(transition)]
-    gold = np.eye(2)[y]
+    moves = np.einsum("nta,ntb->ab", gold[:, :-1], gold[:, 1:])
     for _ in range(steps):
         scores = x @ emission
         ahead, behind = np.zeros((n, length, 2)), np.zeros((n, length, 2))
@@ -128,9 +139,8 @@ def fit_lines(sequences: list[np.ndarray], content: list[bool], length: int = 24
         marginal = np.exp(ahead + behind - total[:, None, None]) * mask[..., None]
         pair = np.exp(ahead[:, :-1, :, None] + transition + (scores + behind)[:, 1:, None]
                       - total[:, None, None, None]) * mask[:, 1:, None, None]
-        toward_emission = np.einsum("n,ntf,nts->fs", weight, x, gold[:, None] * mask[..., None] - marginal)
-        moves = gold[:, :, None] * gold[:, None, :] * mask[:, 1:].sum(axis=1)[:, None, None]
-        toward_transition = np.einsum("n,nab->ab", weight, moves - pair.sum(axis=1))
+        toward_emission = np.einsum("ntf,nts->fs", x, gold - marginal) / n
+        toward_transition = (moves - pair.sum(axis=(0, 1))) / n
         for i, (w, g) in enumerate(((emission, toward_emission), (transition, toward_transition))):
             moments[i] = 0.9 * moments[i] + g - decay * w
             w += rate * moments[i]
@@ -139,7 +149,10 @@ def fit_lines(sequences: list[np.ndarray], content: list[bool], length: int = 24
 
 def learn_lines(docs: DataFrame, good: Column, text_col: str = "text", id_col: str = "doc_id",
                 training_documents: int = 1_500) -> LineModel | None:
-    """Learn from about ``training_documents`` documents, content where ``good`` is true.
+    """Learn from about ``training_documents`` documents, whose lines are content where ``good`` is true.
+
+    Passages of both labels are put together, so that the model learns to tell
+    the lines of one document apart.
 
     Without documents of both labels nothing can be learned and the result is None.
     """
@@ -154,8 +167,8 @@ def learn_lines(docs: DataFrame, good: Column, text_col: str = "text", id_col: s
     rows = rows[rows["lines"].map(len) > 0]
     if rows["good"].nunique() < 2:
         return None
-    return fit_lines([np.frombuffer(b).reshape(-1, FEATURES) for b in rows["lines"]],
-                     rows["good"].astype(bool).tolist())
+    return fit_lines(mixed_sequences([np.frombuffer(b).reshape(-1, FEATURES) for b in rows["lines"]],
+                                     rows["good"].astype(bool).tolist()))
 
 
 def filter_lines(docs: DataFrame, model: LineModel | None, least_content: float = 0.5,
@@ -176,8 +189,13 @@ def filter_lines(docs: DataFrame, model: LineModel | None, least_content: float
                             "n_repeat_words", "base_failed", "kept", "content_share"))
 
 
-def filtered_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Line-level filtering with a model learned from quality labels."""
+def filtered_documents(docs: DataFrame, labels: DataFrame, training_documents: int = 1_500) -> DataFrame:
+    """Line-level filtering with a model learned from the quality labels of about ``training_documents``.
+
+    Labels that are NULL or belong to no document teach nothing. Without labels
+    of both kinds every line counts as content. Each row of ``docs`` gives one
+    row, repeated ones too; a NULL or empty text is never kept.
+    """
     rated = docs.select("doc_id", "text").join(
-        bounded_sample(labels, "doc_id", 1_500).select("doc_id", "quality"), "doc_id")
-    return filter_lines(docs, learn_lines(rated, F.col("quality") == 1))
+        bounded_sample(labels, "doc_id", training_documents).select("doc_id", "quality"), "doc_id")
+    return filter_lines(docs, learn_lines(rated, F.col("quality") == 1, training_documents=training_documents))
