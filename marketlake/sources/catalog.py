@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Endings of the entries that stand beside a table while its schema changes.
+COMING, LEAVING = "__coming", "__leaving"
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -47,18 +51,26 @@ def _loose(schema) -> list[tuple[str, str]]:
 def register(spark: SparkSession, namespace: str, name: str, path: str, schema=None) -> None:
     """Point table ``name`` at the committed folder ``path``.
 
-    With an unchanged schema this is a single catalog update; a changed schema
-    re-creates the entry over the new folder.
+    With an unchanged schema this is a single catalog update. For a changed one
+    the new entry is created beside the old before the two exchange names, so
+    that :func:`read_table` finds a whole table at any moment, also after a stop.
     """
-    full = f"{_quote(namespace)}.{_quote(name)}"
+    full, coming, leaving = (f"{_quote(namespace)}.{_quote(name + end)}" for end in ("", COMING, LEAVING))
     if table_exists(spark, namespace, name):
         new_schema = schema if schema is not None else spark.read.parquet(path).schema
         if _loose(spark.table(full).schema) == _loose(new_schema):
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
             spark.catalog.refreshTable(f"{namespace}.{name}")
             return
-        spark.sql(f"DROP TABLE {full}")
-    spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
+        for entry in (coming, leaving):
+            spark.sql(f"DROP TABLE IF EXISTS {entry}")
+        spark.catalog.createTable(f"{namespace}.{name}{COMING}", path=path, source="parquet")
+        spark.sql(f"ALTER TABLE {full} RENAME TO {leaving}")
+        spark.sql(f"ALTER TABLE {coming} RENAME TO {full}")
+    else:
+        spark.catalog.createTable(f"{namespace}.{name}", path=path, source="parquet")
+    for entry in (coming, leaving):
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
 
 def restore(spark: SparkSession, namespace: str, name: str) -> bool:
@@ -108,8 +120,11 @@ def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
 
     The session's cached entry is refreshed first: a table may have been
     re-pointed from another session, such as the one a streaming query runs
-    its batches in.
+    its batches in. A table whose entry is just being exchanged is read from
+    the new one.
     """
+    if not table_exists(spark, namespace, name) and table_exists(spark, namespace, name + COMING):
+        name += COMING
     spark.catalog.refreshTable(f"{namespace}.{name}")
     return spark.table(f"{_quote(namespace)}.{_quote(name)}")
 
@@ -118,7 +133,7 @@ def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
     """Names (lower case) of the persistent tables in ``namespace``."""
     ensure_namespace(spark, namespace)
     return (spark.sql(f"SHOW TABLES IN {_quote(namespace)}")
-                 .where(~F.col("isTemporary"))
+                 .where(~F.col("isTemporary") & ~F.col("tableName").rlike(f"({COMING}|{LEAVING})$"))
                  .select(F.lower("tableName").alias("table_name")))
 
 

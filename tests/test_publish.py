@@ -26,6 +26,32 @@ def test_rerun_replaces_and_schema_may_change(spark):
     assert rows == 4 and df.columns == ["id", "extra"]
 
 
+def test_table_stays_readable_when_a_schema_change_stops(spark, monkeypatch):
+    """The job is stopped after each of the steps that exchange the catalog entries, then run again."""
+    run = spark.sql
+    for steps in range(6):
+        name = f"s{steps}"
+        catalog.publish(spark.range(3), "t_pub", name)
+        left = [steps]
+
+        def stopping(text, *args, **kwargs):
+            if text.startswith(("ALTER", "DROP")):
+                if not left[0]:
+                    raise RuntimeError("stopped")
+                left[0] -= 1
+            return run(text, *args, **kwargs)
+
+        monkeypatch.setattr(spark, "sql", stopping)
+        with pytest.raises(RuntimeError):
+            catalog.publish(spark.range(4).withColumn("extra", F.lit(1)), "t_pub", name)
+        monkeypatch.setattr(spark, "sql", run)
+        assert catalog.read_table(spark, "t_pub", name).count() in (3, 4)
+        catalog.publish(spark.range(5).withColumn("extra", F.lit(1)), "t_pub", name)
+        assert catalog.read_table(spark, "t_pub", name).count() == 5
+        assert name in {r[0] for r in catalog.list_tables(spark, "t_pub").collect()}
+    assert not [r for r in catalog.list_tables(spark, "t_pub").collect() if "__" in r["table_name"]]
+
+
 def test_table_can_be_rebuilt_from_itself(spark):
     catalog.publish(spark.range(3), "t_pub", "w")
     current = catalog.read_table(spark, "t_pub", "w")
