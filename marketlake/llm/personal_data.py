@@ -37,7 +37,7 @@ LEAST_DIGITS = 7
 #: Characters before and after a span in which its neighbours are looked for.
 CONTEXT_CHARACTERS = 40
 #: Characters in a block of a text; at least CONTEXT_CHARACTERS.
-BLOCK = 1000
+BLOCK = 10_000
 
 
 def running(items: Column, combine: Callable[[Column, Column], Column]) -> Column:
@@ -98,7 +98,8 @@ def valid(kind: str, value: Column) -> Column:
 
 def in_blocks(text: Column) -> Column:
     """The text cut into blocks, so that a place far into it is reached without passing all before it."""
-    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.char_length(text) <= BLOCK, F.array(text)).otherwise(cut)
 
 
 def excerpt(blocks: Column, start: Column, size: Column) -> Column:
