@@ -208,6 +208,10 @@ def late_arrivals(spark: SparkSession, landing_dir: str, namespace: str,
 #: Clicks of the shop's users, and steps of orders in the order in which they happen.
 CLICK_SCHEMA = "event_id long, ts timestamp_ntz, user_id long, event_type string"
 ORDER_EVENT_SCHEMA = "order_id string, step string, at timestamp, deadline timestamp, closed boolean"
+#: Groups that waiting orders are kept in. A stream's stored state depends on it.
+ORDER_GROUPS = 1024
+#: Stands for the time of an order that isn't placed yet.
+NOT_PLACED = 2**63 - 1
 
 
 def visits(spark: SparkSession, landing_dir: str, namespace: str, pause_minutes: int = 30,
@@ -238,9 +242,10 @@ def overdue_handovers(spark: SparkSession, events_dir: str, namespace: str,
     ``events_dir`` receives files of :data:`ORDER_EVENT_SCHEMA`, in time order
     from file to file, with times in whole seconds: an order is ``placed`` and
     ``handed over`` once each. Orders that are ``closed`` or have no deadline are never reported, but
-    their events move the clock. An order waits in the state, with a timer at
-    its deadline, until it is handed over or reported; one handed over before
-    it is placed stays there until then.
+    their events move the clock. An order waits in the state until it is handed
+    over or reported; one handed over before it is placed stays there until
+    then. The state holds groups of orders, each with a timer at its next
+    deadline, so that Python is called once per group and not once per order.
     """
     _use_rocksdb(spark)
     events = (spark.readStream.schema(ORDER_EVENT_SCHEMA).parquet(events_dir)
@@ -248,31 +253,33 @@ def overdue_handovers(spark: SparkSession, events_dir: str, namespace: str,
                    .withWatermark("at", "1 millisecond"))
     # One condition on the time: Spark would move a separate one below the clock, which needs all events.
     due = F.when(~F.col("closed"), F.col("deadline"))
+    placed = F.when(F.col("step") == "placed", F.unix_millis("at"))
     watched = (events.where((F.col("at") <= due) | ((F.col("step") == "placed") & (F.col("at") > due)))
-                     .select("order_id", "step", "at", F.unix_millis("at").alias("ms"),
-                             F.unix_millis("deadline").alias("deadline_ms")))
+                     .select(F.pmod(F.xxhash64("order_id"), F.lit(ORDER_GROUPS)).alias("group"), "at", "order_id",
+                             F.coalesce(placed, F.lit(NOT_PLACED)).alias("placed"),
+                             F.unix_millis("deadline").alias("deadline"), (F.col("step") == "handed over").alias("handed")))
 
     def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        placed, deadline, handed = state.get if state.exists else (None, None, False)
-        overdue = state.hasTimedOut
-        if not overdue:
-            for frame in frames:
-                deadline = int(frame["deadline_ms"].iloc[0])
-                handed = handed or bool((frame["step"] == "handed over").any())
-                if (frame["step"] == "placed").any():
-                    placed = int(frame.loc[frame["step"] == "placed", "ms"].min())
-            overdue = not handed and placed > deadline
-        if overdue or (handed and placed is not None):
+        fields, now = ["order_id", "placed", "deadline", "handed"], state.getCurrentWatermarkMs()
+        parts = [pd.DataFrame(dict(zip(fields, state.get)))] if state.exists else []
+        if not state.hasTimedOut:
+            parts += [frame[fields] for frame in frames]
+        orders = pd.concat(parts).groupby("order_id", as_index=False).agg(
+            {"placed": "min", "deadline": "min", "handed": "max"})
+        overdue = ~orders["handed"] & ((orders["placed"] > orders["deadline"]) | (orders["deadline"] < now))
+        waiting = orders[~overdue & ~(orders["handed"] & (orders["placed"] < NOT_PLACED))]
+        if len(waiting):
+            state.update(tuple(waiting[field].tolist() for field in fields))
+            if not waiting["handed"].all():
+                state.setTimeoutTimestamp(max(int(waiting.loc[~waiting["handed"], "deadline"].min()), now + 1))
+        elif state.exists:
             state.remove()
-        else:
-            state.update((placed, deadline, handed))
-            if not handed:
-                state.setTimeoutTimestamp(deadline)
-        if overdue:
-            yield pd.DataFrame({"order_id": [key[0]], "placed": [placed], "deadline": [deadline]})
-
-    reports = watched.groupBy("order_id").applyInPandasWithState(
-        watch, "order_id string, placed long, deadline long", "placed long, deadline long, handed boolean",
+        if overdue.any():
+            yield orders.loc[overdue, ["order_id", "placed", "deadline"]]
+
+    reports = watched.groupBy("group").applyInPandasWithState(
+        watch, "order_id string, placed long, deadline long",
+        "order_id array<string>, placed array<long>, deadline array<long>, handed array<boolean>",
         "append", "EventTimeTimeout")
     return _append_to_table(reports.select("order_id", F.timestamp_millis("placed").alias("purchased_at"),
                                            F.timestamp_millis("deadline").alias("deadline")), namespace, name)

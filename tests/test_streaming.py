@@ -131,6 +131,21 @@ def test_a_pause_of_exactly_half_an_hour_ends_a_visit(spark):
     assert [(r["events"], r["purchased"]) for r in got] == [(1, False), (1, True)]
 
 
+def test_orders_waiting_for_their_handover_share_groups_of_state(spark):
+    landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    placed = spark.range(4000).selectExpr(
+        "CAST(id AS string) AS order_id", "'placed' AS step", "TIMESTAMP '2024-01-01 00:00:00' AS at",
+        "TIMESTAMP '2024-01-02 00:00:00' + make_interval(0, 0, 0, CAST(id % 2 AS int)) AS deadline", "false AS closed")
+    placed.write.mode("append").parquet(landing)
+    assert streaming.overdue_handovers(spark, landing, "t_stream_waiting").count() == 0
+    state = streaming.checkpoint_location(spark, "t_stream_waiting", "stream_overdue_handovers")
+    assert 0 < spark.read.format("statestore").load(state).count() <= streaming.ORDER_GROUPS
+    (placed.limit(1).selectExpr("'next' AS order_id", "step", "at + INTERVAL 36 HOURS AS at", "deadline", "true AS closed")
+           .write.mode("append").parquet(landing))
+    late = streaming.overdue_handovers(spark, landing, "t_stream_waiting")
+    assert {int(r["order_id"]) for r in late.collect()} == set(range(0, 4000, 2)) and late.count() == 2000
+
+
 def test_overdue_handovers_are_reported_once_their_deadline_has_passed(spark):
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
 
