@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.jobs import analytics as jobs
 from marketlake.jobs.model import model_of
+from marketlake.plans import learning
 
 
 def test_low_review_classifier_beats_chance_on_later_orders(spark, medium):
@@ -68,3 +69,22 @@ def test_topic_terms_come_from_complaints(spark, medium):
     assert terms["topic"].nunique() == 6
     assert terms.groupby("topic")["term_rank"].max().eq(10).all()
     assert terms["term"].str.len().gt(1).all()
+
+
+def _counted(spark, df, column):
+    """``df`` with a counter of how many of its rows were derived, for whatever number of reads."""
+    rows = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        rows.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(seen, df.schema[column].dataType)(column)), rows
+
+
+def test_segments_derive_their_input_once(spark):
+    people = spark.range(300).selectExpr("CAST(id AS string) AS customer_unique_id", "CAST(id % 90 AS int) AS recency_days",
+                                         "id % 3 + 1 AS frequency", "CAST(id * 7 % 400 AS double) AS monetary")
+    people, rows = _counted(spark, people, "monetary")
+    assert learning.customer_segments(people).count() == 300
+    assert rows.value == 300
