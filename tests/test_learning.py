@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.jobs import analytics as jobs
 from marketlake.jobs.model import model_of
 from marketlake.plans import learning
+from marketlake.sources.raw import RawTables
 
 
 def test_low_review_classifier_beats_chance_on_later_orders(spark, medium):
@@ -88,3 +89,12 @@ def test_segments_derive_their_input_once(spark):
     people, rows = _counted(spark, people, "monetary")
     assert learning.customer_segments(people).count() == 300
     assert rows.value == 300
+
+
+def test_delivery_regression_derives_its_features_once(spark, small):
+    m, r = model_of(spark, small), RawTables(spark, small)
+    shipping = r.order_headers.select("order_id", F.lit("air").alias("shipping_mode"), F.lit("post").alias("carrier"))
+    counted, rows = _counted(spark, shipping, "carrier")
+    learning.delivery_time_regression(m.silver_orders, m.gold_orders_enriched, r.order_items, r.customers,
+                                      r.sellers, m.silver_products, r.geolocation, counted).collect()
+    assert rows.value == shipping.count()
