@@ -8,7 +8,7 @@ round at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.scalars import attach_one_row
@@ -18,36 +18,41 @@ from marketlake.session import checkpoint_dir, materialize
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    Returns (node, component). Labels start as each node's own id; each round
-    takes the smallest label among a node and its neighbours, then jumps to
-    the label's own label (pointer jumping, which halves long chains). Rounds
-    repeat until no label changes; labels only decrease, so this terminates
-    with the exact minimum of every component.
+    Returns (node, component). Each round merges nodes into one of their
+    neighbours and goes on with the links between merged nodes only, of which
+    there are fewer each time. In the first round every node with a single
+    neighbour joins it; in the others each node joins the first of itself and
+    its neighbours in an order drawn anew, which shrinks chains and stars alike
+    by a constant share on average. At the end the merges are followed back,
+    and each group takes its smallest node id.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    und = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-                .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-                .where(F.col("a") != F.col("b")).distinct())
-    und = materialize(und, "components-edges")
-    labels = materialize(und.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label"))
-                            .withColumnRenamed("a", "node"), "components-labels")
-    while True:
-        via_nbr = (und.join(labels.withColumnRenamed("node", "b"), "b")
-                      .groupBy("a").agg(F.min("label").alias("_nbr")))
-        step = (labels.join(via_nbr.withColumnRenamed("a", "node"), "node", "left")
-                      .select("node", F.least("label", F.coalesce("_nbr", "label")).alias("label")))
-        # Both sides are read from storage, so a label that most nodes share is split over many tasks.
-        step = materialize(step, "components-steps")
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")),
-                            "label", "left")
-                      .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = materialize(jumped, "components-labels")
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                         .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    a, b = F.col(src), F.col(dst)
+    links = materialize(edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(),
+                        "components-links")
+    merges: list[DataFrame] = []
+    while not merges or not links.isEmpty():
+        def place(node: str) -> Column:
+            return F.struct(F.xxhash64(node, F.lit(len(merges))).alias("place"), F.col(node).alias("node"))
+
+        nearest = (links.select("a", place("b").alias("to")).union(links.select("b", place("a")))
+                        .groupBy("a").agg(F.min("to").alias("to"), F.count(F.lit(1)).alias("n")))
+        single = (F.col("n") == 1) & F.lit(not merges)
+        into = F.when(single, F.col("to")).otherwise(F.least(F.col("to"), place("a")))["node"]
+        merges.append(materialize(nearest.select(F.col("a").alias("node"), into.alias("into")), "components-merges"))
+        for end in ("a", "b"):
+            links = (links.join(merges[-1].withColumnRenamed("node", end), end)
+                          .drop(end).withColumnRenamed("into", end))
+        links = materialize(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                                 .distinct(), "components-links")
+    groups = merges.pop()
+    while merges:
+        later = groups.select(F.col("node").alias("into"), F.col("into").alias("_last"))
+        groups = materialize(merges.pop().join(later, "into", "left")
+                             .select("node", F.coalesce("_last", "into").alias("into")), "components-groups")
+    names = groups.groupBy("into").agg(F.min("node").alias("component"))
+    return groups.join(names, "into").select("node", "component")
 
 
 def projected_pagerank(pairs: DataFrame, left: str, right: str, damping: float = 0.85,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from marketlake.jobs import analytics as jobs
+from marketlake.operators import graph
 from marketlake.operators.graph import connected_components, projected_pagerank
 
 
@@ -93,3 +94,17 @@ def test_pagerank_of_the_sample_matches_brute_force(spark, small):
     assert set(got) == set(exp)
     for s, v in exp.items():
         assert abs(got[s] - v) <= 1e-6 * v
+
+
+def test_component_rounds_store_few_rows(spark, monkeypatch):
+    stored, store = [], graph.materialize
+
+    def counted(df, tag):
+        df = store(df, tag)
+        stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    edges = spark.range(1000).selectExpr("concat('p', id) AS src", "concat('s', id % 7) AS dst")
+    assert connected_components(edges).select("component").distinct().count() == 7
+    assert sum(stored) <= 3 * 1000
