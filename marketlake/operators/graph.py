@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from marketlake.operators.keys import dense_ids
 from marketlake.operators.scalars import attach_one_row
 from marketlake.session import checkpoint_dir, materialize
 
@@ -65,21 +67,27 @@ def projected_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
     The projected links are never built: with x = rank / (total link weight)
     per node, the rank arriving at node s is the sum over its ``left``
     neighbours p of (sum of x over p's neighbours) minus x(s) once per p, so
-    each round is two passes over the bipartite pairs. Rounds repeat until
+    each round is two passes over the bipartite pairs. A ``left`` node with one
+    neighbour links nothing, so its pair takes no part in the rounds, and the
+    others are numbered to keep them small. Rounds repeat until
     every rank is within ``tolerance`` (relative) of the fixed point, using
     the contraction bound of the iteration.
     """
     spark = pairs.sparkSession
     checkpoint_dir(spark)
     d = damping
-    b = pairs.select(F.col(left).alias("p"), F.col(right).alias("s")).distinct()
-    deg_p = b.groupBy("p").agg(F.count(F.lit(1)).alias("_dp"))
-    b = materialize(b.join(deg_p, "p"), "pagerank-pairs")
-    nodes = materialize(b.groupBy("s").agg(F.sum(F.col("_dp") - 1).alias("_w"),
-                                           F.count(F.lit(1)).alias("_np")), "pagerank-nodes")
-    n = nodes.count()
+    b = pairs.select(F.col(left).alias("p"), F.col(right).alias("_name")).distinct()
+    b = materialize(b.withColumn("_dp", F.count(F.lit(1)).over(Window.partitionBy("p"))), "pagerank-pairs")
+    names = materialize(dense_ids(b, "_name", "s"), "pagerank-names")
+    n = names.count()
     if n == 0:
-        return nodes.select(F.col("s").alias(right), F.lit(0.0).alias("rank"))
+        return names.select(F.col("_name").alias(right), F.lit(0.0).alias("rank"))
+    linking = b.where("_dp > 1")
+    b = materialize(linking.join(dense_ids(linking, "p", "_p"), "p").join(names, "_name")
+                           .select(F.col("_p").alias("p"), "s", "_dp"), "pagerank-links")
+    links = b.groupBy("s").agg(F.sum(F.col("_dp") - 1).alias("_w"), F.count(F.lit(1)).alias("_np"))
+    nodes = materialize(names.select("s").join(links, "s", "left").na.fill(0), "pagerank-nodes")
+    b = b.select("p", "s")
     ranks = nodes.select("s", "_w", "_np", F.lit(1.0 / n).alias("r"))
     # Each round shrinks errors by the factor d, so the rest of them is bounded by the last change.
     stop = tolerance * (1 - d) / d
@@ -99,4 +107,4 @@ def projected_pagerank(pairs: DataFrame, left: str, right: str, damping: float =
         delta = new.agg(F.max(F.abs(F.col("_r") - F.col("r")) / F.col("_r"))).first()[0]
         ranks = new.select("s", "_w", "_np", F.col("_r").alias("r"))
         if delta < stop:
-            return ranks.select(F.col("s").alias(right), F.col("r").alias("rank"))
+            return ranks.join(names, "s").select(F.col("_name").alias(right), F.col("r").alias("rank"))

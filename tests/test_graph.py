@@ -108,3 +108,18 @@ def test_component_rounds_store_few_rows(spark, monkeypatch):
     edges = spark.range(1000).selectExpr("concat('p', id) AS src", "concat('s', id % 7) AS dst")
     assert connected_components(edges).select("component").distinct().count() == 7
     assert sum(stored) <= 3 * 1000
+
+
+def test_buyers_of_one_seller_take_no_part_in_pagerank_rounds(spark, monkeypatch):
+    read, store = [], graph.materialize
+
+    def watched(df, tag):
+        if tag == "pagerank-ranks":
+            read.append(spark.read.parquet(*df.inputFiles()).count())
+        return store(df, tag)
+
+    monkeypatch.setattr(graph, "materialize", watched)
+    pairs = (spark.range(1000).selectExpr("concat('p', id) AS p", "concat('s', id % 7) AS s")
+                  .union(spark.createDataFrame([("p0", "s1"), ("p1", "s2")], "p string, s string")))
+    assert projected_pagerank(pairs, "p", "s", tolerance=1.0).count() == 7
+    assert max(read) < 100
