@@ -17,6 +17,9 @@ END = np.uint64(1)
 
 QUESTION_SCHEMA = "block int, bucket int, upper binary, lower binary, shorter binary, counts binary"
 ANSWER_SCHEMA = "block int, depth int, bucket int, counts binary, followers binary"
+TALLY_SCHEMA = "context long, n long, shorter int, words long"
+#: Stands in place of a bucket where an answer names a spread context and its next words.
+SPREAD = -1
 SCORE_SCHEMA = "id string, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -25,7 +28,7 @@ class Settings(NamedTuple):
     longest: int = 2          #: words in the longest context
     least: int = 16           #: a context seen less often is not looked at
     gain: float = 1.0         #: nats by which a context must predict better than the next shorter one
-    hot: int = 2_000_000      #: a context seen so often is kept without a test, so its next words can be spread
+    hot: int = 2_000_000      #: the next words of a context seen so often are spread over all buckets
 
 
 class Corpus(NamedTuple):
@@ -103,10 +106,11 @@ class Walk:
         grams, context = self.grams[self.active], self.context[self.active]
         _, first, self.inverse = np.unique(grams, return_index=True, return_inverse=True)
         grams, context = grams[first], scramble(context[first])
-        # A test needs all next words of a context in one place; without one they are spread.
-        self.hot = self.seen[self.active] >= self.settings.hot
-        spread = self.hot[first] | (self.depth == 0)
-        bucket = (np.where(spread, grams, context) % np.uint64(self.corpus.blocks)).astype(np.int32)
+        self.hot = (self.seen[self.active] >= self.settings.hot) & (self.depth > 0)
+        hot = self.hot[first]
+        bucket = (np.where(hot | (self.depth == 0), grams, context) % np.uint64(self.corpus.blocks)).astype(np.int32)
+        # Spread contexts have buckets of their own, behind the others.
+        bucket += hot * np.int32(self.corpus.blocks)
         upper = (context if self.depth else grams) >> np.uint64(32)
         self.order = np.lexsort((grams, upper, bucket))
         columns = {"upper": upper.astype(np.uint32), "lower": grams.astype(np.uint32),
@@ -117,8 +121,11 @@ class Walk:
         return pd.DataFrame({"bucket": bucket[starts],
                              **{name: packed(values[self.order], starts) for name, values in columns.items()}})
 
-    def hear(self, counts: np.ndarray, followers: np.ndarray) -> None:
-        """Take in the answers to the last questions and move on to contexts of one more word."""
+    def hear(self, counts: np.ndarray, followers: np.ndarray, spread: dict[int, int]) -> None:
+        """Take in the answers to the last questions and move on to contexts of one more word.
+
+        ``spread`` holds the numbers of next words of spread contexts, of which each bucket knows only a share.
+        """
         back = np.empty(len(counts), dtype=np.int64)
         back[self.order] = np.arange(len(counts))
         back = back[self.inverse]
@@ -128,8 +135,8 @@ class Walk:
             self.known = found
             self.probability = (found + 1) / (self.corpus.tokens + self.corpus.words + 1)
         else:
-            # Of a spread context each bucket knows only its share of the next words.
-            followers[self.hot] = np.maximum(abs(followers[self.hot]), 1) * self.corpus.blocks
+            name, same = np.unique(context_name(scramble(self.context[self.active[self.hot]])), return_inverse=True)
+            followers[self.hot] = np.array([spread[n] for n in name.tolist()], dtype=np.float64)[same]
             state, weight = self.active[followers > 0], followers[followers > 0]
             self.probability[state] = ((found[state] + weight * self.probability[state])
                                        / (self.seen[state] + weight))
@@ -142,32 +149,78 @@ class Walk:
         self.grams = scramble(self.context * np.uint64(3) + self.tokens)
 
 
-def answered(questions: pd.DataFrame, depth: int, settings: Settings) -> pd.DataFrame:
-    """Add up the counts of all blocks and test each context on its training occurrences.
+def context_name(context: np.ndarray) -> np.ndarray:
+    """The half of a context's hash that questions carry."""
+    return context >> np.uint64(32)
 
-    A context's distribution gives the next shorter one as much weight as it
-    has different next words. Each training occurrence is predicted from the
-    others of its context; the context is a state if that is better than
-    without it. If not, its number of next words is returned below zero.
-    """
+
+def totals(questions: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each different question's context, its count in all blocks and its word's rarity without it; and who asked."""
     upper, lower, counts = (unpacked(questions[c], np.uint32).astype(np.uint64) for c in ("upper", "lower", "counts"))
     key, first, inverse = np.unique(upper << np.uint64(32) | lower, return_index=True, return_inverse=True)
-    total = np.bincount(inverse, counts)
-    # Quarters of a binary digit are exact enough for a test.
-    shorter = np.exp2(unpacked(questions["shorter"], np.uint8)[first] / -4)
-    context = np.cumsum(np.diff(key >> np.uint64(32), prepend=key[:1] >> np.uint64(32)) != 0)
-    seen, followers = np.bincount(context, total), np.bincount(context, total > 0)
+    return context_name(key), np.bincount(inverse, counts), unpacked(questions["shorter"], np.uint8)[first], inverse
+
+
+def tested(context: np.ndarray, total: np.ndarray, shorter: np.ndarray, words: np.ndarray | int,
+           settings: Settings) -> np.ndarray:
+    """Of each context, numbered from 0: how many next words it has, below zero if it isn't a state.
+
+    Each training occurrence is predicted from the others of its context; the
+    context is a state if that is better than without it. ``words`` tells how
+    many next words an entry stands for.
+    """
+    words = np.broadcast_to(words, total.shape)
+    seen, followers = np.bincount(context, total * words), np.bincount(context, (total > 0) * words)
     some = np.flatnonzero((total > 0) & (seen[context] > 1))
-    n, weight = total[some], followers[context[some]] - (total[some] == 1)
-    gains = n * np.log((n - 1 + weight * shorter[some]) / (seen[context[some]] - 1 + weight) / shorter[some])
+    # Quarters of a binary digit are exact enough for a test.
+    n, shorter = total[some], np.exp2(shorter[some] / -4)
+    weight = followers[context[some]] - (n == 1)
+    gains = n * np.log((n - 1 + weight * shorter) / (seen[context[some]] - 1 + weight) / shorter) * words[some]
     state = np.bincount(context[some], gains, len(seen)) >= settings.gain
-    followers = np.where(state, followers, -followers).astype(np.int32)[context]
+    return np.where(state, followers, -followers).astype(np.int32)
+
+
+def answered(questions: pd.DataFrame, depth: int, settings: Settings) -> pd.DataFrame:
+    """Add up the counts of all blocks and test each context on its training occurrences.
+
+    A context's distribution gives the next shorter one as much weight as it
+    has different next words.
+    """
+    context, total, shorter, inverse = totals(questions)
+    context = np.cumsum(np.diff(context, prepend=context[:1]) != 0)
+    followers = tested(context, total, shorter, 1, settings)[context]
     starts = np.cumsum(questions["shorter"].map(len).to_numpy()) - questions["shorter"].map(len).to_numpy()
     return pd.DataFrame({"block": questions["block"].to_numpy(), "depth": depth, "bucket": questions["bucket"].to_numpy(),
                          "counts": packed(total.astype(np.int64)[inverse], starts),
                          "followers": packed(followers[inverse], starts)})
 
 
+def spread_states(asked: DataFrame, depth: int, blocks: int, settings: Settings) -> DataFrame:
+    """Test the spread contexts and tell every block how many next words each has.
+
+    A test depends only on how many next words share a count and a rarity, so
+    each bucket tallies its own, and no next word leaves it.
+    """
+
+    def tally(questions: pd.DataFrame) -> pd.DataFrame:
+        if questions["bucket"].iat[0] < blocks:
+            return pd.DataFrame({"context": [], "n": [], "shorter": [], "words": []}, dtype=np.int64)
+        context, total, shorter, _ = totals(questions)
+        rows = pd.DataFrame({"context": context.astype(np.int64), "n": total.astype(np.int64), "shorter": shorter})
+        return rows[rows["n"] > 0].value_counts().rename("words").reset_index()
+
+    def test(rows: pd.DataFrame) -> pd.DataFrame:
+        total, words = rows["n"].to_numpy().astype(np.float64), rows["words"].to_numpy()
+        followers = tested(np.zeros(len(rows), dtype=np.int64), total, rows["shorter"].to_numpy(), words, settings)
+        return pd.DataFrame({"counts": [rows["context"].to_numpy()[:1].tobytes()], "followers": [followers.tobytes()]})
+
+    tallies = asked.groupBy("bucket").applyInPandas(tally, TALLY_SCHEMA)
+    states = (tallies.groupBy("context", "n", "shorter").agg(F.sum("words").alias("words"))
+                     .groupBy("context").applyInPandas(test, "counts binary, followers binary"))
+    return states.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(depth).alias("depth"),
+                         F.lit(SPREAD).alias("bucket"), "counts", "followers")
+
+
 def answering(depth: int, settings: Settings) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return lambda questions: answered(questions, depth, settings)
 
@@ -179,7 +232,10 @@ def after_walk(corpus: Corpus, settings: Settings, finish: Callable[[pd.DataFram
         walk = Walk(frame, corpus, settings)
         for _, part in answers.sort_values(["depth", "bucket"]).groupby("depth"):
             walk.ask()
-            walk.hear(unpacked(part["counts"], np.int64), unpacked(part["followers"], np.int32))
+            named, part = part[part["bucket"] == SPREAD], part[part["bucket"] != SPREAD]
+            spread = dict(zip(np.frombuffer(b"".join(named["counts"]), dtype=np.int64).tolist(),
+                              np.frombuffer(b"".join(named["followers"]), dtype=np.int32).tolist()))
+            walk.hear(unpacked(part["counts"], np.int64), unpacked(part["followers"], np.int32), spread)
         return finish(frame, walk)
 
     return run
@@ -232,6 +288,9 @@ def scored_documents(docs: DataFrame, held_out: Column, settings: Settings = Set
         # Dealt out before they are put together, so the answers of each depth are shuffled once.
         answers = answers.unionByName(asked.groupBy("bucket").applyInPandas(answering(depth, settings), ANSWER_SCHEMA)
                                            .repartition(corpus.blocks, "block"))
+        if depth and corpus.tokens >= settings.hot:
+            answers = answers.unionByName(spread_states(asked, depth, corpus.blocks, settings)
+                                          .repartition(corpus.blocks, "block"))
     return (texts.cogroup(answers.groupBy("block")).applyInPandas(after_walk(corpus, settings, scores), SCORE_SCHEMA)
                  .select(F.col("id").cast(kind).alias(id_col), "held_out", "n_tokens", "n_known",
                          F.lit(corpus.tokens).cast("long").alias("train_tokens"), "base_score", "score"))

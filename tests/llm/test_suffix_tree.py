@@ -80,3 +80,14 @@ def test_nothing_to_learn_from(spark):
     rows = suffix_tree.scored_documents(docs, F.lit(True)).collect()
     assert sorted(r["n_tokens"] for r in rows) == [1, 3] and all(r["score"] == r["base_score"] == 0 for r in rows)
     assert suffix_tree.scored_documents(docs.limit(0), F.lit(None).cast("boolean")).count() == 0
+
+
+def test_frequent_contexts_are_tested_like_others(spark):
+    """Their next words lie in many places, which must not change what the tree learns. The texts are made up."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["a b c", "a b d", f"a w{rng.randrange(40)}", f"w{rng.randrange(40)} b"])
+                      for _ in range(rng.randrange(12))) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    usual, spread = ({r["doc_id"]: r["score"] for r in suffix_tree.scored_documents(
+        docs, F.col("doc_id") % 5 == 0, SETTINGS._replace(hot=hot), block_tokens=500).collect()} for hot in (10**9, 20))
+    assert len(usual) == len(texts) and all(math.isclose(usual[i], spread[i], rel_tol=1e-9) for i in usual)
