@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 
 import ahocorasick
@@ -32,8 +32,8 @@ class PairEncoder:
     every two neighbouring tokens are compatible: merging their joined text
     yields these two tokens again. So the encoder takes the longest token at
     each place that is compatible with the one before, and steps back where
-    none is; a place once left is never entered again. The tokens at all
-    places of a word come from one Aho-Corasick pass.
+    none is; a place once left is never entered again. An Aho-Corasick automaton
+    finds the tokens, at first only those from one longest match to the next.
     """
 
     def __init__(self, tokenizer_json: str, most_runs: int = 150_000, most_pairs: int = 250_000, longest_run: int = 40):
@@ -56,7 +56,8 @@ class PairEncoder:
                 texts[text] = number
         self.automaton = ahocorasick.Automaton()
         #: Of each token: its length, and the longest other token that it begins with.
-        self.length, self.shorter = {}, {}
+        size = max(vocabulary.values()) + 1
+        self.length, self.shorter = [0] * size, [None] * size
         for text, number in texts.items():
             self.automaton.add_word(text, number)
             self.length[number] = len(text)
@@ -64,7 +65,9 @@ class PairEncoder:
                                          if text[:n] in texts), None)
         self.automaton.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
+        #: Runs met lately, and those met before them, which are looked up here when they come again.
         self.runs: dict[str, list[int]] = {}
+        self.earlier: dict[str, list[int]] = {}
         # What is remembered takes 80 MB at most.
         self.most_runs, self.most_pairs, self.longest_run = most_runs, most_pairs, longest_run
 
@@ -93,36 +96,56 @@ class PairEncoder:
 
     def encode_word(self, word: str) -> list[int]:
         text = word.encode().decode("latin-1") + END
+        # A split found with some of the matches is the only one; all are needed where these don't give it. In a long
+        # word, looking for more of them at many places would take longer than finding all at once.
+        tokens = self.split(text, self.automaton.iter_long) if len(text) <= 64 else []
+        return tokens or self.split(text, self.automaton.iter)
+
+    def split(self, text: str, matches: Callable[..., Iterator[tuple[int, int]]]) -> list[int]:
+        """The tokens of a word, or none if the given matches don't lead to them."""
         size, length, shorter, pairs = len(text), self.length, self.shorter, self.pairs
         longest: list[int | None] = [None] * (size + 1)
-        for end, token in self.automaton.iter(text):
+        for end, token in matches(text):
             longest[end + 1 - length[token]] = token  # later matches from one place are longer
         tokens: list[int] = []
-        place, token, dead = 0, longest[0], set()
+        place, before, token, dead = 0, None, longest[0], set()
         while place < size:
-            while token is not None and (place + length[token] in dead or tokens and not (
-                    pairs.get((tokens[-1], token)) or self.compatible(tokens[-1], token))):
+            while token is not None:
+                if not dead or place + length[token] not in dead:
+                    if before is None:
+                        break
+                    fits = pairs.get((before, token))
+                    if fits or fits is None and self.compatible(before, token):
+                        break
                 token = shorter[token]
-            if token is None:
+            if token is not None:
+                tokens.append(token)
+                place += length[token]
+                before, token = token, longest[place]
+                if token is None and place < size:
+                    for end, token in matches(text, place):
+                        longest[end + 1 - length[token]] = token
+                    token = longest[place]
+            elif tokens:
                 dead.add(place)
                 token = tokens.pop()
                 place -= length[token]
-                token = shorter[token]
+                before, token = tokens[-1] if tokens else None, shorter[token]
             else:
-                tokens.append(token)
-                place += length[token]
-                token = longest[place]
+                break
         return tokens
 
     def encode_run(self, run: str) -> list[int]:
         """Token ids of characters without blanks, remembered for the next time unless they are many."""
-        tokens: list[int] = []
-        for word in PIECES.findall(run):
-            known = self.runs.get(word)
-            tokens += self.encode_word(word) if known is None else known
+        tokens = self.earlier.get(run)
+        if tokens is None:
+            tokens = []
+            for word in PIECES.findall(run):
+                known = self.runs.get(word)
+                tokens += self.encode_word(word) if known is None else known
         if len(run) <= self.longest_run:
-            if len(self.runs) >= self.most_runs:
-                self.runs.clear()
+            if 2 * len(self.runs) >= self.most_runs:
+                self.earlier, self.runs = self.runs, {}
             self.runs[run] = tokens
         return tokens
 

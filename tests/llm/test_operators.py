@@ -371,3 +371,16 @@ def test_empty_tables(spark, labels):
               line_quality.filtered_documents(none, labels), quality.graded_documents(none, labels)]
     assert [t.count() for t in tables] == [0] * len(tables)
     assert bounded_sample(none, "doc_id", 5).count() == 0
+
+
+def test_frequent_words_stay_remembered_among_many_rare_ones(monkeypatch):
+    """Made-up words; each is split like the tokenizers library does, and the frequent one only once."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = bpe.PairEncoder(f.read(), most_runs=20)
+    split, words = encoder.encode_word, []
+    monkeypatch.setattr(encoder, "encode_word", lambda word: words.append(word) or split(word))
+    rng = random.Random(10)
+    rare = ["".join(rng.choices(["ing", "the", "ß", "tion", "er", "a", "st", "é"], k=6)) for _ in range(300)]
+    text = " often ".join(rare)
+    assert encoder.encode(text) == tokenizer("word_bpe_49k.json").encode(text, add_special_tokens=False).ids
+    assert words.count("often") == 1
